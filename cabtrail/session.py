@@ -35,10 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``; jobs write intermediate tables and
     streaming checkpoints below it, so they survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

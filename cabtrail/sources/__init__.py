@@ -16,6 +16,15 @@ from cabtrail.sources.segment_log import (
     read_text_lines,
 )
 from cabtrail.sources.stored_trips import parse_trip_lines, read_stored_trips
+from cabtrail.sources.writers import (
+    trip_lines,
+    write_daily_report,
+    write_dated_fares,
+    write_distribution,
+    write_total_report,
+    write_trip_lines,
+    write_typed,
+)
 
 __all__ = [
     "clean_feed",
@@ -30,5 +39,12 @@ __all__ = [
     "read_stored_trips",
     "read_text_lines",
     "read_trip_endpoints",
+    "trip_lines",
     "valid_segments",
+    "write_daily_report",
+    "write_dated_fares",
+    "write_distribution",
+    "write_total_report",
+    "write_trip_lines",
+    "write_typed",
 ]
