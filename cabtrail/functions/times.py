@@ -50,3 +50,18 @@ def truncate_to_hour(ts) -> Column:
 def service_date(ts="start_ts") -> Column:
     """Calendar date of a wall-clock timestamp."""
     return _col(ts).cast("date")
+
+
+def as_event_time(ts) -> Column:
+    """A zoned ``TIMESTAMP`` whose UTC reading equals the wall-clock time.
+
+    Streaming watermarks and time windows need zoned timestamps; reading the
+    wall clock as UTC keeps windows aligned to wall-clock hours in any
+    session zone.
+    """
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def wall_clock_of(event_ts) -> Column:
+    """Back from :func:`as_event_time` to a ``TIMESTAMP_NTZ`` wall-clock time."""
+    return from_epoch_seconds(F.unix_seconds(_col(event_ts)))

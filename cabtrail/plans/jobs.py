@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators.chain import chain_trips
+from cabtrail.operators.chain import chain_trips, with_line_key
 from cabtrail.operators.chunking import plan_slices
 from cabtrail.operators.distribution import distance_distribution
 from cabtrail.operators.audit import segment_log_file_report
@@ -154,8 +154,8 @@ def chained_trip_revenue_report(
     spark: SparkSession, lines: DataFrame, trips_out: str, total_out: str
 ) -> DataFrame:
     """Airport revenue with trips rebuilt by endpoint matching instead of time order."""
-    segments = line_segments(lines).withColumn("segment_key", F.monotonically_increasing_id())
-    trips = chain_trips(segments, order=LINE_ORDER)
+    segments = with_line_key(line_segments(lines))
+    trips = chain_trips(segments, key="segment_key", order=LINE_ORDER)
     write_trip_lines(occupied_trips(trips), trips_out)
     stored = stored_trips(spark, trips_out)
     total = total_revenue(airport_trips(stored))

@@ -16,7 +16,7 @@ from cabtrail.operators.stitch import stitch_trips as _stitch
 from cabtrail.operators.summarize import TRIP_COLUMNS
 from cabtrail.plans import pipelines as P
 from cabtrail.plans.tables import table
-from cabtrail.sources.feed import clean_feed, quarantined_deliveries, valid_segments
+from cabtrail.sources.feed import quarantined_deliveries, valid_segments
 
 
 def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,11 +199,6 @@ def segment_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined_deliveries(table(spark, folder, "gps_segments"))
 
 
-def clean_segment_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean segment table: one row per segment with its service date."""
-    return clean_feed(table(spark, folder, "gps_segments"))
-
-
 def midnight_crossing_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, occupied trips ending on a later date."""
     return activity.midnight_crossing_trips(P.feed_occupied_trips(spark, folder))
@@ -262,3 +257,41 @@ def pickup_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's daily airport revenue from the observed daily series."""
     return models.weekly_forecast(daily_airport_revenue(spark, folder))
+
+
+def chain_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip labels of every segment by exact endpoint matching, whatever the time."""
+    from cabtrail.operators.chain import chain_labels
+
+    return chain_labels(P.metric_segments(spark, folder)).select("segment_id", "taxi_id", "is_full", "trip_no", "seq")
+
+
+def summarize_chained_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per endpoint-matching trip with merged measures and flags."""
+    from cabtrail.operators.chain import chain_trips
+
+    trips = chain_trips(P.metric_segments(spark, folder), key="segment_id")
+    return trips.select(
+        "taxi_id", "is_full", "trip_no", "start_ts", "start_lat", "start_lon", "end_lat", "end_lon",
+        "duration_h", "path_km", "distance_km", "segment_count", "too_fast", "near_airport",
+    )
+
+
+def endpoint_chain_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected chains of exactly matching endpoints per cab and occupancy, ignoring time."""
+    from cabtrail.operators.chain import endpoint_chain_components as components
+
+    return components(P.metric_segments(spark, folder))
+
+
+def stitcher_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cab, where time-order stitching and endpoint matching group segments differently."""
+    from cabtrail.operators.chain import chain_labels
+    from cabtrail.operators.compare import stitcher_disagreement as compare
+
+    segments = P.metric_segments(spark, folder)
+    time_labels = P.labelled_segments(spark, folder).select("segment_id", "taxi_id", F.col("trip_no").alias("time_trip"))
+    chain = chain_labels(segments).select(
+        "segment_id", (F.col("is_full").cast("bigint") * F.lit(1 << 40) + F.col("trip_no")).alias("chain_trip")
+    )
+    return compare(time_labels, chain)

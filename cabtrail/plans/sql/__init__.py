@@ -13,6 +13,9 @@ from functools import lru_cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Reference SQL lives beside the code it checks: reports and jobs here, stream
+# results with the streaming package.
+_FOLDERS = (_HERE, _HERE.parents[1] / "streaming" / "sql")
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)
 _BLOCK = re.compile(r"^--\s*block:\s*(\w+)\s*$", re.MULTILINE)
 
@@ -50,12 +53,20 @@ def _ordered(needed: list[str]) -> list[str]:
 
 def available() -> list[str]:
     """Names of the reports that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise KeyError(f"no reference SQL for {name!r}")
 
 
 def reference_sql(name: str) -> str:
     """Full standalone SQL of one report."""
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _file(name).read_text()
     m = _NEEDS.search(text)
     body = _NEEDS.sub("", text).strip()
     if not m:

@@ -55,7 +55,7 @@ def _sort_key(row: tuple):
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, round(v, 4) if math.isfinite(v) else str(v)))
+            out.append((1, v if math.isfinite(v) else float('inf')))
         elif isinstance(v, (int, bool)):
             out.append((1, float(v)))
         else:
