@@ -15,8 +15,9 @@ the whole group.  The plan therefore:
 1. finds the components with distributed label propagation, seeded with the
    time-order runs of :mod:`cabtrail.operators.stitch` so that chains in time
    order collapse in the first round;
-2. runs the queue rule per component in a grouped-map pandas function, with
-   point indexes instead of the quadratic scan;
+2. hash-partitions segments by component, sorts within partitions, and runs
+   the queue rule component by component in one pandas pass per partition,
+   with point indexes instead of the quadratic scan;
 3. numbers trips per group by the queue position of their first segment with
    a sliced running count, so a hot cab never lands in one task.
 """
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,35 +75,38 @@ def endpoint_components(
     *,
     key: str = "segment_id",
     order: list[str] | None = None,
-    seed_runs: bool = True,
 ) -> DataFrame:
     """Adds ``component_id``: the smallest ``key`` of the segment's connected component.
 
     Two segments of one ``(taxi_id, is_full)`` group are linked when one's end
     point exactly equals the other's start point; links are undirected and
-    transitive.  Each round is two aggregates and two joins over the
-    incidence table; labels are checkpointed to the shared checkpoint folder
-    every round, so the loop's lineage stays short.  The loop runs until no
-    label changes.
+    transitive.
+
+    Consecutive segments of a time-order run are linked by construction, so
+    runs are the starting nodes.  Only points shared by two or more runs can
+    join components, and label propagation runs over those (point, run) pairs
+    alone, a table far smaller than the segments.  Labels are checkpointed to
+    the shared checkpoint folder every round, and the loop runs until no label
+    changes.
     """
-    spark = segments.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(segments.sparkSession)
     order = order or TIME_ORDER
-    base = segments.select(key, "taxi_id", "is_full", "start_lat", "start_lon", "end_lat", "end_lon", *[
-        c for c in order if c not in (key, "taxi_id", "is_full", "start_lat", "start_lon", "end_lat", "end_lon")
-    ])
-    if seed_runs:
-        runs = label_trips(base, plan_slices(base), order=order)
-        labels = runs.select(key, F.min(key).over(Window.partitionBy("taxi_id", "trip_no")).alias("label"))
-    else:
-        labels = base.select(key, F.col(key).alias("label"))
-    labels = labels.checkpoint()
-    incidence = _incidence(base, key).checkpoint()
+    coords = ["start_lat", "start_lon", "end_lat", "end_lon"]
+    base = segments.select(
+        key, "taxi_id", "is_full", *coords, *[c for c in order if c not in (key, "taxi_id", "is_full", *coords)]
+    )
+    runs = label_trips(base, plan_slices(base), order=order).select(
+        key, F.min(key).over(Window.partitionBy("taxi_id", "trip_no")).alias("_run")
+    ).checkpoint()
+    pairs = _incidence(base, key).join(runs, on=key).select(*POINT, "_run").distinct()
+    bridges = pairs.groupBy(*POINT).agg(F.count("*").alias("_runs")).filter(F.col("_runs") > 1)
+    edges = pairs.join(bridges.select(*POINT), on=POINT, how="left_semi").checkpoint()
+    labels = edges.select("_run").distinct().withColumn("label", F.col("_run")).checkpoint()
     while True:
-        point_min = incidence.join(labels, on=key).groupBy(*POINT).agg(F.min("label").alias("_pl"))
-        offered = incidence.join(point_min, on=POINT).groupBy(key).agg(F.min("_pl").alias("_offer"))
-        updated = labels.join(offered, on=key, how="left").select(
-            key,
+        point_min = edges.join(labels, on="_run").groupBy(*POINT).agg(F.min("label").alias("_pl"))
+        offered = edges.join(point_min, on=POINT).groupBy("_run").agg(F.min("_pl").alias("_offer"))
+        updated = labels.join(offered, on="_run", how="left").select(
+            "_run",
             F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
         ).checkpoint()
@@ -109,7 +114,10 @@ def endpoint_components(
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    return segments.join(labels.withColumnRenamed("label", "component_id"), on=key, how="left")
+    component = runs.join(labels, on="_run", how="left").select(
+        key, F.coalesce(F.col("label"), F.col("_run")).alias("component_id")
+    )
+    return segments.join(component, on=key, how="left")
 
 
 def endpoint_chain_components(segments: DataFrame) -> DataFrame:
@@ -126,17 +134,18 @@ def endpoint_chain_components(segments: DataFrame) -> DataFrame:
     )
 
 
-def _queue_rule(pdf: pd.DataFrame, order: list[str], key: str) -> pd.DataFrame:
-    """Runs the queue rule over one component; adds ``_head`` and ``seq``.
+def _queue_rule(start_pt: list, end_pt: list) -> tuple[list[int], list[int]]:
+    """Runs the queue rule over one component given in queue order.
 
-    Pieces are linked lists of segment positions.  For each point, heaps of
-    queue positions of live pieces starting or ending there find the first
-    matching piece in O(log n); stale heap entries are dropped lazily.
+    Returns, per position, the position of its trip's first segment and its
+    1-based place in the trip.  Pieces are linked lists of positions; per
+    point, heaps of queue positions of live pieces starting or ending there
+    find the first matching piece in O(log n), and stale entries are dropped
+    lazily.
     """
-    pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    start_pt = list(zip(pdf["start_lat"].tolist(), pdf["start_lon"].tolist()))
-    end_pt = list(zip(pdf["end_lat"].tolist(), pdf["end_lon"].tolist()))
+    n = len(start_pt)
+    start_pt = list(start_pt)
+    end_pt = list(end_pt)
     alive = [True] * n
     head = list(range(n))
     tail = list(range(n))
@@ -179,16 +188,56 @@ def _queue_rule(pdf: pd.DataFrame, order: list[str], key: str) -> pd.DataFrame:
             start_pt[b] = start_pt[a]
             heapq.heappush(by_start.setdefault(start_pt[b], []), b)
 
-    keys = pdf[key].tolist()
-    head_key = [0] * n
+    first = [0] * n
     seq = [0] * n
     for a in finished:
         pos, s = head[a], 1
         while pos != -1:
-            head_key[pos] = keys[head[a]]
+            first[pos] = head[a]
             seq[pos] = s
             s += 1
             pos = nxt[pos]
+    return first, seq
+
+
+def _chain_partition(batches, group_cols: list[str], key: str):
+    """Labels the components of a partition sorted by component, then queue order.
+
+    Arrow batches can split a component; its rows are held back and joined
+    to the next batch, so only one component at a time spans batches.
+    """
+    pending = None
+    for pdf in batches:
+        if pending is not None and len(pending):
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        grp = pdf[group_cols]
+        last = grp.iloc[-1]
+        is_last = (grp == last).all(axis=1).to_numpy()
+        pending = pdf[is_last].reset_index(drop=True)
+        done = pdf[~is_last].reset_index(drop=True)
+        if len(done):
+            yield _label_sorted(done, group_cols, key)
+    if pending is not None and len(pending):
+        yield _label_sorted(pending, group_cols, key)
+
+
+def _label_sorted(pdf: pd.DataFrame, group_cols: list[str], key: str) -> pd.DataFrame:
+    grp = pdf[group_cols]
+    n = len(pdf)
+    changed = (grp.iloc[1:].to_numpy() != grp.iloc[:-1].to_numpy()).any(axis=1)
+    bounds = [0] + (np.flatnonzero(changed) + 1).tolist() + [n]
+    starts = list(zip(pdf["start_lat"].tolist(), pdf["start_lon"].tolist()))
+    ends = list(zip(pdf["end_lat"].tolist(), pdf["end_lon"].tolist()))
+    keys = pdf[key].tolist()
+    head_key = [0] * n
+    seq = [0] * n
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        first, s = _queue_rule(starts[lo:hi], ends[lo:hi])
+        for i in range(hi - lo):
+            head_key[lo + i] = keys[lo + first[i]]
+            seq[lo + i] = s[i]
     return pdf.assign(_head=pd.Series(head_key, dtype="int64"), seq=pd.Series(seq, dtype="int64"))
 
 
@@ -199,14 +248,23 @@ def chain_labels(
 
     ``segments`` needs a unique long ``key``, ``taxi_id``, ``is_full``, the
     coordinates and the ``order`` columns (a total order within a cab).
+    Components are hash-partitioned and sorted within partitions, then one
+    pandas pass per partition runs the queue rule component by component.
     """
     order = order or TIME_ORDER
+    group_cols = ["taxi_id", "is_full", "component_id"]
     comp = endpoint_components(segments, key=key, order=order)
     schema = T.StructType(
         comp.schema.fields + [T.StructField("_head", T.LongType()), T.StructField("seq", T.LongType())]
     )
-    chained = comp.groupBy("taxi_id", "is_full", "component_id").applyInPandas(
-        lambda pdf: _queue_rule(pdf, order, key), schema=schema
+    sort_cols = group_cols + [c for c in order if c not in group_cols]
+    if key not in sort_cols:
+        sort_cols.append(key)
+    chained = (
+        comp.repartition(*group_cols)
+        .sortWithinPartitions(*sort_cols)
+        .mapInPandas(lambda it: _chain_partition(it, group_cols, key), schema=schema)
+        .checkpoint()
     )
     # Number trips per (cab, occupancy) by the queue position of their first segment.
     heads = chained.filter(F.col("seq") == 1).select(
