@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches it on the sf0.01 tables."""
+"""Every report with reference SQL matches it on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from tests.support import assert_same_rows, duckdb_rows, scale_dir
 REPORTS = [name for name in available() if hasattr(reports, name)]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, name):
-    folder = scale_dir("sf0.01")
+def test_report_matches_reference_sql(spark, name, scale):
+    folder = scale_dir(scale)
     df = getattr(reports, name)(spark, folder)
     cols, expected = duckdb_rows(reference_sql(name), folder)
     assert df.columns == cols, f"{name}: columns {df.columns} vs {cols}"
