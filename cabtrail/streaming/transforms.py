@@ -85,13 +85,18 @@ def too_fast_alerts(stream: DataFrame) -> DataFrame:
 
 
 def windowed_counts(stream: DataFrame, window: str = "10 minutes", watermark: str = "1 hour") -> DataFrame:
-    """Segment counts per event-time window; rows behind the watermark are dropped.
+    """Segment counts per event-time window (each segment once); rows behind the watermark are dropped.
 
     The watermark trails the greatest start time seen by ``watermark``; a
     delivery for a window older than that is left out, which keeps state
     bounded.
     """
-    valid = stream.filter(good_delivery()).withColumn("_event", as_event_time("start_ts")).withWatermark("_event", watermark)
+    valid = (
+        stream.filter(good_delivery())
+        .withColumn("_event", as_event_time("start_ts"))
+        .withWatermark("_event", watermark)
+        .dropDuplicatesWithinWatermark(["segment_id"])
+    )
     return (
         valid.groupBy(F.window("_event", window))
         .agg(F.count("*").alias("segments"), F.approx_count_distinct("taxi_id").alias("active_taxis"))

@@ -72,3 +72,80 @@ def test_components_ignore_input_order(spark):
         sizes[r[3]] += 1
     assert all(sizes[r[3]] == r[4] for r in a)
     assert all(r[3] <= r[0] for r in a)
+
+
+def union_find_components(rows):
+    """Brute-force components: union every pair of linked moving segments."""
+    parent = {r["segment_id"]: r["segment_id"] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    starts = defaultdict(list)
+    for r in rows:
+        starts[(r["taxi_id"], r["is_full"], r["start_lat"], r["start_lon"])].append(r["segment_id"])
+    for r in rows:
+        for other in starts.get((r["taxi_id"], r["is_full"], r["end_lat"], r["end_lon"]), []):
+            a, b = find(r["segment_id"]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for k in parent:
+        members[find(k)].append(k)
+    return {k: (min(m), len(m)) for m in members.values() for k in m}
+
+
+def test_components_match_union_find(spark):
+    segs = P.metric_segments(spark, scale_dir("sf0.01"))
+    rows = [
+        r.asDict()
+        for r in segs.filter((F.col("start_lat") != F.col("end_lat")) | (F.col("start_lon") != F.col("end_lon"))).collect()
+    ]
+    expected = union_find_components(rows)
+    got = {r["segment_id"]: (r["component_id"], r["component_size"]) for r in endpoint_chain_components(segs).collect()}
+    assert got == expected
+
+
+def test_stitcher_disagreement_brute_force(spark):
+    from cabtrail.plans import reports
+
+    folder = scale_dir("sf0.001")
+    time_rows = reports.stitch_trips(spark, folder).collect()
+    chain_rows = reports.chain_segments(spark, folder).collect()
+    time_sets, chain_sets = defaultdict(set), defaultdict(set)
+    t_of, c_of, taxi_of = {}, {}, {}
+    for r in time_rows:
+        time_sets[(r["taxi_id"], r["trip_no"])].add(r["segment_id"])
+        t_of[r["segment_id"]] = (r["taxi_id"], r["trip_no"])
+        taxi_of[r["segment_id"]] = r["taxi_id"]
+    for r in chain_rows:
+        chain_sets[(r["taxi_id"], r["is_full"], r["trip_no"])].add(r["segment_id"])
+        c_of[r["segment_id"]] = (r["taxi_id"], r["is_full"], r["trip_no"])
+    expected = {}
+    for taxi in set(taxi_of.values()):
+        segs = [s for s, t in taxi_of.items() if t == taxi]
+        split = sum(1 for s in segs if time_sets[t_of[s]] != chain_sets[c_of[s]])
+        expected[taxi] = (
+            len({t_of[s] for s in segs}),
+            len({c_of[s] for s in segs}),
+            split,
+            split == 0,
+        )
+    got = {
+        r["taxi_id"]: (r["time_trips"], r["chain_trips"], r["split_segments"], r["same"])
+        for r in reports.stitcher_disagreement(spark, folder).collect()
+    }
+    assert got == expected
+
+
+def test_chained_summary_conserves_segments(spark):
+    from cabtrail.plans import reports
+
+    folder = scale_dir("sf0.001")
+    trips = reports.summarize_chained_trips(spark, folder)
+    total = trips.agg(F.sum("segment_count")).first()[0]
+    assert total == P.metric_segments(spark, folder).count()
+    assert trips.select("taxi_id", "is_full", "trip_no").distinct().count() == trips.count()
