@@ -184,3 +184,28 @@ def test_session_time_zone_does_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_cli_exit_codes(scratch_dir):
+    import subprocess
+    import sys
+
+    logs = os.path.join(scratch_dir, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.segments"), "w") as fh:
+        fh.write(SEGMENT_LOG)
+    out = [os.path.join(scratch_dir, k) for k in ("trips", "total", "over_time")]
+    ok = subprocess.run(
+        [sys.executable, "-m", "cabtrail.plans.cli", "--master", "local[2]", "airport-revenue", logs, *out],
+        capture_output=True, text=True, timeout=600,
+    )
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    bad_endpoints = os.path.join(scratch_dir, "endpoints")
+    os.makedirs(bad_endpoints)
+    with open(os.path.join(bad_endpoints, "a.txt"), "w") as fh:
+        fh.write(ENDPOINT_LINES + "5 1267430400 37.0\n")
+    failed = subprocess.run(
+        [sys.executable, "-m", "cabtrail.plans.cli", "--master", "local[2]", "distances", bad_endpoints, os.path.join(scratch_dir, "d")],
+        capture_output=True, text=True, timeout=600,
+    )
+    assert failed.returncode == 1
