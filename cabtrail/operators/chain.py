@@ -12,9 +12,9 @@ never crosses a connected component of the "end point equals start point"
 graph, and running it per component gives the same trips as running it over
 the whole group.  The plan therefore:
 
-1. finds the components with distributed label propagation, seeded with the
-   time-order runs of :mod:`cabtrail.operators.stitch` so that chains in time
-   order collapse in the first round;
+1. finds the components with union-find inside each cab's time slice, then
+   joins slice-local components that share a point by distributed label
+   propagation (needed only for hot cabs cut into several slices);
 2. hash-partitions segments by component, sorts within partitions, and runs
    the queue rule component by component in one pandas pass per partition,
    with point indexes instead of the quadratic scan;
@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabtrail.operators.chunking import plan_slices, sliced, with_running_count
-from cabtrail.operators.stitch import TIME_ORDER, label_trips
+from cabtrail.operators.chunking import DEFAULT_ROWS_PER_CHUNK, plan_slices, sliced, with_running_count
+from cabtrail.operators.stitch import TIME_ORDER
 from cabtrail.operators.summarize import summarize_trips
 from cabtrail.session import checkpoint_root
 
@@ -70,11 +70,80 @@ def _incidence(segments: DataFrame, key: str) -> DataFrame:
     return inc.join(active.select(*POINT), on=POINT, how="left_semi").select(*POINT, key).distinct()
 
 
+def _sorted_groups(batches, group_cols: list[str], fn):
+    """Applies ``fn`` to each group of a partition sorted by ``group_cols``.
+
+    Arrow batches can split a group; its rows are held back and joined to the
+    next batch, so only one group at a time spans batches.
+    """
+    pending = None
+    for pdf in batches:
+        if pending is not None and len(pending):
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        grp = pdf[group_cols]
+        is_last = (grp == grp.iloc[-1]).all(axis=1).to_numpy()
+        pending = pdf[is_last].reset_index(drop=True)
+        done = pdf[~is_last].reset_index(drop=True)
+        if len(done):
+            yield fn(done)
+    if pending is not None and len(pending):
+        yield fn(pending)
+
+
+def _group_bounds(pdf: pd.DataFrame, group_cols: list[str]) -> list[int]:
+    grp = pdf[group_cols]
+    changed = (grp.iloc[1:].to_numpy() != grp.iloc[:-1].to_numpy()).any(axis=1)
+    return [0] + (np.flatnonzero(changed) + 1).tolist() + [len(pdf)]
+
+
+def _local_components(pdf: pd.DataFrame, group_cols: list[str], key: str) -> pd.DataFrame:
+    """Union-find over each group: a point that is both an end and a start joins
+    every segment touching it.  Linear in the group, even at busy points."""
+    keys = pdf[key].tolist()
+    starts = list(zip(pdf["start_lat"].tolist(), pdf["start_lon"].tolist()))
+    ends = list(zip(pdf["end_lat"].tolist(), pdf["end_lon"].tolist()))
+    parent = list(range(len(pdf)))
+
+    def find(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    def union(i: int, j: int) -> None:
+        a, b = find(i), find(j)
+        if a != b:
+            if keys[a] < keys[b]:
+                parent[b] = a
+            else:
+                parent[a] = b
+
+    bounds = _group_bounds(pdf, group_cols)
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        first_start: dict = {}
+        for i in range(lo, hi):
+            first_start.setdefault(starts[i], i)
+        for i in range(lo, hi):
+            j = first_start.get(ends[i])
+            if j is not None:
+                union(i, j)
+        end_points = set(ends[lo:hi])
+        for i in range(lo, hi):
+            # Segments starting at one point are linked only through a segment
+            # ending there.
+            if starts[i] in end_points:
+                union(i, first_start[starts[i]])
+    return pdf.assign(_local=pd.Series([keys[find(i)] for i in range(len(pdf))], dtype="int64"))
+
+
 def endpoint_components(
     segments: DataFrame,
     *,
     key: str = "segment_id",
     order: list[str] | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Adds ``component_id``: the smallest ``key`` of the segment's connected component.
 
@@ -82,36 +151,63 @@ def endpoint_components(
     point exactly equals the other's start point; links are undirected and
     transitive.
 
-    Consecutive segments of a time-order run are linked by construction, so
-    runs are the starting nodes.  Only points shared by two or more runs can
-    join components, and label propagation runs over those (point, run) pairs
-    alone, a table far smaller than the segments.  Labels are checkpointed to
-    the shared checkpoint folder every round, and the loop runs until no label
-    changes.
+    Union-find inside each cab's time slice (see
+    :mod:`cabtrail.operators.chunking`) links every exact match within the
+    slice in one pass; a cab of ordinary size is one slice, so its components
+    are final there.  Only points shared by two slice-local components can
+    join them, and label propagation runs over those (point, component) pairs
+    alone, a table far smaller than the segments.  Each round hooks every
+    local component to the smallest label at its shared points and then
+    follows labels once more (pointer jumping), so long paths collapse in
+    logarithmically many rounds.  Labels are checkpointed to the shared checkpoint folder
+    every round, and the loop runs until no label changes.
     """
     checkpoint_root(segments.sparkSession)
     order = order or TIME_ORDER
     coords = ["start_lat", "start_lon", "end_lat", "end_lon"]
-    base = segments.select(
-        key, "taxi_id", "is_full", *coords, *[c for c in order if c not in (key, "taxi_id", "is_full", *coords)]
+    base = segments.select(key, "taxi_id", "is_full", *coords, order[0])
+    slices = plan_slices(base, ts_col=order[0], rows_per_chunk=rows_per_chunk)
+    group_cols = ["taxi_id", "is_full", "chunk"]
+    local_schema = T.StructType(
+        [base.schema[key], base.schema["taxi_id"], base.schema["is_full"], T.StructField("chunk", T.LongType()),
+         *[base.schema[c] for c in coords], T.StructField("_local", T.LongType())]
+    )
+    runs = (
+        sliced(base, slices, ts_col=order[0])
+        .select(key, "taxi_id", "is_full", "chunk", *coords)
+        .repartition(*group_cols)
+        .sortWithinPartitions(*group_cols)
+        .mapInPandas(
+            lambda it: _sorted_groups(it, group_cols, lambda pdf: _local_components(pdf, group_cols, key)),
+            schema=local_schema,
+        )
+        .select(key, F.col("_local").alias("_run"))
+        .checkpoint()
     )
-    runs = label_trips(base, plan_slices(base), order=order).select(
-        key, F.min(key).over(Window.partitionBy("taxi_id", "trip_no")).alias("_run")
-    ).checkpoint()
+    if slices.empty:
+        # Every cab is a single slice, so the local components are final.
+        return segments.join(runs.withColumnRenamed("_run", "component_id"), on=key, how="left")
     pairs = _incidence(base, key).join(runs, on=key).select(*POINT, "_run").distinct()
     bridges = pairs.groupBy(*POINT).agg(F.count("*").alias("_runs")).filter(F.col("_runs") > 1)
     edges = pairs.join(bridges.select(*POINT), on=POINT, how="left_semi").checkpoint()
     labels = edges.select("_run").distinct().withColumn("label", F.col("_run")).checkpoint()
     while True:
+        # Hook: every run takes the smallest label among runs sharing a point.
         point_min = edges.join(labels, on="_run").groupBy(*POINT).agg(F.min("label").alias("_pl"))
         offered = edges.join(point_min, on=POINT).groupBy("_run").agg(F.min("_pl").alias("_offer"))
-        updated = labels.join(offered, on="_run", how="left").select(
+        hooked = labels.join(offered, on="_run", how="left").select(
+            "_run", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("_hooked"), "label"
+        )
+        # Shortcut: follow the new label once more (pointer jumping), which
+        # halves the remaining distance to the component's root every round.
+        parents = hooked.select(F.col("_run").alias("_p"), F.col("_hooked").alias("_p_label"))
+        updated = hooked.join(parents, F.col("_hooked") == F.col("_p"), how="left").select(
             "_run",
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
+            F.least(F.col("_hooked"), F.coalesce(F.col("_p_label"), F.col("_hooked"))).alias("label"),
+            F.col("label").alias("_old"),
         ).checkpoint()
-        changed = updated.filter("_changed").count()
-        labels = updated.drop("_changed")
+        changed = updated.filter(F.col("label") < F.col("_old")).count()
+        labels = updated.drop("_old")
         if changed == 0:
             break
     component = runs.join(labels, on="_run", how="left").select(
@@ -120,14 +216,14 @@ def endpoint_components(
     return segments.join(component, on=key, how="left")
 
 
-def endpoint_chain_components(segments: DataFrame) -> DataFrame:
+def endpoint_chain_components(segments: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Connected chains of each cab's moving segments, per occupancy.
 
     Standing segments (start equals end) are left out.  Returns
     ``segment_id, taxi_id, is_full, component_id, component_size``.
     """
     moving = segments.filter((F.col("start_lat") != F.col("end_lat")) | (F.col("start_lon") != F.col("end_lon")))
-    comp = endpoint_components(moving, key="segment_id")
+    comp = endpoint_components(moving, key="segment_id", rows_per_chunk=rows_per_chunk)
     sizes = comp.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return comp.join(sizes, on="component_id").select(
         "segment_id", "taxi_id", "is_full", "component_id", "component_size"
@@ -200,34 +296,9 @@ def _queue_rule(start_pt: list, end_pt: list) -> tuple[list[int], list[int]]:
     return first, seq
 
 
-def _chain_partition(batches, group_cols: list[str], key: str):
-    """Labels the components of a partition sorted by component, then queue order.
-
-    Arrow batches can split a component; its rows are held back and joined
-    to the next batch, so only one component at a time spans batches.
-    """
-    pending = None
-    for pdf in batches:
-        if pending is not None and len(pending):
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        if not len(pdf):
-            continue
-        grp = pdf[group_cols]
-        last = grp.iloc[-1]
-        is_last = (grp == last).all(axis=1).to_numpy()
-        pending = pdf[is_last].reset_index(drop=True)
-        done = pdf[~is_last].reset_index(drop=True)
-        if len(done):
-            yield _label_sorted(done, group_cols, key)
-    if pending is not None and len(pending):
-        yield _label_sorted(pending, group_cols, key)
-
-
 def _label_sorted(pdf: pd.DataFrame, group_cols: list[str], key: str) -> pd.DataFrame:
-    grp = pdf[group_cols]
     n = len(pdf)
-    changed = (grp.iloc[1:].to_numpy() != grp.iloc[:-1].to_numpy()).any(axis=1)
-    bounds = [0] + (np.flatnonzero(changed) + 1).tolist() + [n]
+    bounds = _group_bounds(pdf, group_cols)
     starts = list(zip(pdf["start_lat"].tolist(), pdf["start_lon"].tolist()))
     ends = list(zip(pdf["end_lat"].tolist(), pdf["end_lon"].tolist()))
     keys = pdf[key].tolist()
@@ -242,7 +313,11 @@ def _label_sorted(pdf: pd.DataFrame, group_cols: list[str], key: str) -> pd.Data
 
 
 def chain_labels(
-    segments: DataFrame, *, key: str = "segment_id", order: list[str] | None = None
+    segments: DataFrame,
+    *,
+    key: str = "segment_id",
+    order: list[str] | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Adds ``trip_no`` and ``seq`` by the endpoint-matching rule.
 
@@ -253,7 +328,7 @@ def chain_labels(
     """
     order = order or TIME_ORDER
     group_cols = ["taxi_id", "is_full", "component_id"]
-    comp = endpoint_components(segments, key=key, order=order)
+    comp = endpoint_components(segments, key=key, order=order, rows_per_chunk=rows_per_chunk)
     schema = T.StructType(
         comp.schema.fields + [T.StructField("_head", T.LongType()), T.StructField("seq", T.LongType())]
     )
@@ -263,7 +338,9 @@ def chain_labels(
     chained = (
         comp.repartition(*group_cols)
         .sortWithinPartitions(*sort_cols)
-        .mapInPandas(lambda it: _chain_partition(it, group_cols, key), schema=schema)
+        .mapInPandas(
+            lambda it: _sorted_groups(it, group_cols, lambda pdf: _label_sorted(pdf, group_cols, key)), schema=schema
+        )
         .checkpoint()
     )
     # Number trips per (cab, occupancy) by the queue position of their first segment.
@@ -271,7 +348,7 @@ def chain_labels(
         F.col(key).alias("_head"), "taxi_id", "is_full", *[c for c in order if c != key], F.col(key).alias("_order_key")
     ).withColumn("_group", F.col("taxi_id").cast("bigint") * F.lit(2) + F.col("is_full").cast("bigint"))
     head_order = [c for c in order if c != key] + ["_order_key"]
-    slices = plan_slices(heads, key="_group", ts_col=order[0])
+    slices = plan_slices(heads, key="_group", ts_col=order[0], rows_per_chunk=rows_per_chunk)
     numbered = with_running_count(
         sliced(heads.withColumn("_one", F.lit(True)), slices, ts_col=order[0]),
         slices,

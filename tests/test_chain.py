@@ -62,6 +62,30 @@ def test_chain_labels_match_model(spark):
     assert got == expected
 
 
+def test_chain_labels_with_small_slices(spark):
+    segs = P.metric_segments(spark, scale_dir("sf0.001"))
+    expected = expected_labels([r.asDict() for r in segs.collect()])
+    got = {
+        r["segment_id"]: (r["taxi_id"], r["is_full"], r["trip_no"], r["seq"])
+        for r in chain_labels(segs, rows_per_chunk=60).select("segment_id", "taxi_id", "is_full", "trip_no", "seq").collect()
+    }
+    assert got == expected
+
+
+def test_components_with_small_slices_match_union_find(spark):
+    segs = P.metric_segments(spark, scale_dir("sf0.01"))
+    rows = [
+        r.asDict()
+        for r in segs.filter((F.col("start_lat") != F.col("end_lat")) | (F.col("start_lon") != F.col("end_lon"))).collect()
+    ]
+    expected = union_find_components(rows)
+    got = {
+        r["segment_id"]: (r["component_id"], r["component_size"])
+        for r in endpoint_chain_components(segs, rows_per_chunk=200).collect()
+    }
+    assert got == expected
+
+
 def test_components_ignore_input_order(spark):
     segs = P.metric_segments(spark, scale_dir("sf0.001"))
     a = {tuple(r) for r in endpoint_chain_components(segs).collect()}
