@@ -61,3 +61,14 @@ def parse_flag(text) -> Column:
 def hidden_path(path) -> Column:
     """True when a path component starts with ``_`` or ``.`` (hidden or temporary)."""
     return F.exists(F.split(_col(path), "/"), lambda part: part.startswith("_") | part.startswith("."))
+
+
+def evaluated_once(df):
+    """The same rows, with every column computed once per row.
+
+    Filtering on a column derived from many parsed fields makes Catalyst
+    substitute the parse expressions into the filter, where each field is
+    split from the line again.  A one-element ``inline`` generator is a plan
+    boundary filters do not cross, so the parse runs once per line.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -28,7 +28,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,14 +43,21 @@ POINT = ["taxi_id", "is_full", "lat", "lon"]
 def with_line_key(segments: DataFrame, key: str = "segment_key") -> DataFrame:
     """Adds a unique, repeatable long key to rows identified by ``(file_name, line_no)``.
 
-    Files are numbered by name (one row per file, a small table) and the key
-    is ``file_number * 2^32 + line_no``.
+    Distinct file names are sorted (a distributed range sort) and numbered by
+    ``zipWithIndex``, which counts rows per partition and offsets each
+    partition, so no task sees every file.  The key is
+    ``file_number * 2^32 + line_no``.
     """
-    files = segments.select("file_name").distinct()
-    numbered = files.withColumn("_file_no", F.dense_rank().over(Window.orderBy("file_name")).cast("bigint"))
-    return segments.join(numbered, on="file_name", how="left").withColumn(
-        key, F.col("_file_no") * F.lit(1 << 32) + F.col("line_no")
-    ).drop("_file_no")
+    spark = segments.sparkSession
+    files = segments.select("file_name").distinct().orderBy("file_name")
+    numbered = spark.createDataFrame(
+        files.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1])), "file_name string, _file_no bigint"
+    )
+    return (
+        segments.join(numbered, on="file_name", how="left")
+        .withColumn(key, F.col("_file_no") * F.lit(1 << 32) + F.col("line_no"))
+        .drop("_file_no")
+    )
 
 
 def _incidence(segments: DataFrame, key: str) -> DataFrame:

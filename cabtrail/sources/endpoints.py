@@ -21,7 +21,8 @@ def read_trip_endpoints(lines: DataFrame) -> DataFrame:
     The check is a filter whose condition raises, so it runs whatever the
     consumer prunes: even a bare ``count()`` evaluates it on every line.
     """
-    parts = F.split(F.col("line"), " ", -1)
+    # Only fields up to 6 are read; the eighth element holds the rest of the line, so long junk lines are not cut into thousands of pieces.
+    parts = F.split(F.col("line"), " ", 8)
     parsed = lines.select(
         "file_name",
         "line_no",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.functions.parsing import field, parse_finite_double, parse_int, parse_wall_clock
+from cabtrail.functions.parsing import evaluated_once, field, parse_finite_double, parse_int, parse_wall_clock
 
 SEGMENT_COLUMNS = [
     "file_name",
@@ -38,7 +38,8 @@ def parse_segment_lines(lines: DataFrame) -> DataFrame:
     real days, four finite coordinates and an end status field of two or more
     characters.
     """
-    parts = F.split(F.col("line"), ",", -1)
+    # Only nine fields are read; the tenth element holds the rest of the line, so long junk lines are not cut into thousands of pieces.
+    parts = F.split(F.col("line"), ",", 10)
     status_field = field(parts, 8)
     parsed = lines.select(
         "file_name",
@@ -58,7 +59,7 @@ def parse_segment_lines(lines: DataFrame) -> DataFrame:
     valid = F.col("_n_fields") >= 9
     for name in required:
         valid = valid & F.col(name).isNotNull()
-    return parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False))).drop("_n_fields")
+    return evaluated_once(parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False))).drop("_n_fields"))
 
 
 def read_segments(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geo import segment_distance_km
 from cabtrail.functions.parsing import (
+    evaluated_once,
     field,
     hidden_path,
     parse_finite_double,
@@ -40,7 +41,8 @@ TRIP_LINE_COLUMNS = [
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Adds typed trip fields, ``is_valid`` and ``is_hidden`` to a lines table."""
-    parts = F.split(F.col("line"), ",", -1)
+    # Only ten fields are read; the eleventh element holds the rest of the line, so long junk lines are not cut into thousands of pieces.
+    parts = F.split(F.col("line"), ",", 11)
     parsed = lines.select(
         "file_name",
         "line_no",
@@ -60,7 +62,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     valid = F.col("_n_fields") >= 10
     for name in ["taxi_id", "duration_h", "start_lat", "start_lon", "end_lat", "end_lon", "start_ts"]:
         valid = valid & F.col(name).isNotNull()
-    return (
+    return evaluated_once(
         parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
         .withColumn("is_hidden", hidden_path("file_name"))
         .withColumn("distance_km", segment_distance_km())
