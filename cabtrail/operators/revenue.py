@@ -40,6 +40,11 @@ def with_fare(
     return trips.withColumn("fare", fare(_distance_col(distance), base, per_km))
 
 
+def with_service_date(trips: DataFrame) -> DataFrame:
+    """Adds ``service_date``: the calendar date the trip starts (midnight crossers keep their start day)."""
+    return trips.withColumn("service_date", service_date("start_ts"))
+
+
 def airport_trips(trips: DataFrame, **fare_options) -> DataFrame:
     """Airport trips with their fares; round trips stay, at the flag-fall."""
     return with_fare(trips.filter(airport_trip_filter()), **fare_options)
@@ -48,11 +53,7 @@ def airport_trips(trips: DataFrame, **fare_options) -> DataFrame:
 def moving_airport_trips(trips: DataFrame, *, distance: str = "displacement", **fare_options) -> DataFrame:
     """Airport trips that moved, with fare and ``service_date`` (the start's calendar date)."""
     moved = F.col(_distance_col(distance)) > 0
-    return (
-        airport_trips(trips, distance=distance, **fare_options)
-        .filter(moved)
-        .withColumn("service_date", service_date("start_ts"))
-    )
+    return airport_trips(trips, distance=distance, **fare_options).filter(moved).transform(with_service_date)
 
 
 def total_revenue(fares: DataFrame) -> DataFrame:

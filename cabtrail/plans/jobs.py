@@ -10,6 +10,8 @@ tables, which also cuts the lineage a lost executor would have to replay.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from cabtrail.sources.endpoints import read_trip_endpoints
 from cabtrail.sources.feed import clean_feed, quarantined_deliveries
 from cabtrail.sources.segment_log import parse_segment_lines, read_segments, read_text_lines
 from cabtrail.sources.stored_trips import read_stored_trips
+from cabtrail.sources.files import read_trips, write_trips
 from cabtrail.sources.writers import (
     write_daily_report,
     write_dated_fares,
@@ -118,49 +121,79 @@ def daily_airport_revenue_job(trips: DataFrame, daily_out: str) -> DataFrame:
     return daily
 
 
-def airport_revenue_report(
-    spark: SparkSession, lines: DataFrame, trips_out: str, total_out: str, over_time_out: str
+STITCHERS = ("time", "chain")
+
+
+@dataclass
+class RevenueResults:
+    """Results of the chained revenue stages, all over the stored trips."""
+
+    trips: DataFrame
+    total: DataFrame
+    fares: DataFrame
+    daily: DataFrame
+
+
+def rebuild_occupied_trips(
+    lines: DataFrame, *, geometry: str = "line", too_fast_rule: str = "all", stitcher: str = "time"
 ) -> DataFrame:
-    """The three chained stages: rebuild and store trips, then total and dated revenue.
+    """Occupied trips of raw logs, stitched in time order or by endpoint matching."""
+    if stitcher not in STITCHERS:
+        raise ValueError(f"stitcher must be one of {STITCHERS}, not {stitcher!r}")
+    if stitcher == "time":
+        trips = reconstruct_trips(lines, geometry=geometry, too_fast_rule=too_fast_rule)
+    else:
+        segments = with_line_key(line_segments(lines, geometry=geometry))
+        trips = chain_trips(segments, key="segment_key", order=LINE_ORDER, too_fast_rule=too_fast_rule)
+    return occupied_trips(trips)
+
 
-    Both revenue stages read the stored trips back.  Returns daily revenue
-    over the stored trips.
+def airport_revenue_report(
+    spark: SparkSession,
+    lines: DataFrame,
+    trips_out: str,
+    total_out: str,
+    over_time_out: str | None = None,
+    *,
+    geometry: str = "line",
+    too_fast_rule: str = "all",
+    distance: str = "displacement",
+    stitcher: str = "time",
+) -> RevenueResults:
+    """The chained stages: rebuild and store occupied trips, then total and dated revenue.
+
+    Both revenue stages read the stored trips back.  Trips are stored in the
+    ten-field text layout, or as typed Parquet when fares use path length,
+    which that layout does not keep.  A stage that fails raises, so later
+    stages never run on partial input.
     """
-    trip_reconstruction_job(lines, trips_out)
-    trips = stored_trips(spark, trips_out)
-    airport_total_revenue_job(trips, total_out)
-    revenue_over_time_job(trips, over_time_out)
-    return daily_revenue(moving_airport_trips(trips))
+    trips_format = "text" if distance == "displacement" else "parquet"
+    write_trips(rebuild_occupied_trips(lines, geometry=geometry, too_fast_rule=too_fast_rule, stitcher=stitcher), trips_out, trips_format)
+    stored = read_trips(spark, trips_out, trips_format)
+    total = total_revenue(airport_trips(stored, distance=distance))
+    write_total_report(total, total_out)
+    moving = moving_airport_trips(stored, distance=distance)
+    fares = fares_by_date(moving)
+    if over_time_out:
+        write_dated_fares(fares, over_time_out)
+    return RevenueResults(trips=stored, total=total, fares=fares, daily=daily_revenue(moving))
 
 
 def airport_revenue_options_report(
     spark: SparkSession, lines: DataFrame, trips_out: str, total_out: str
 ) -> DataFrame:
-    """Airport revenue under the alternative readings: any fast segment spoils a trip,
-    proximity of the segment itself, fares on path length.
-
-    Path length is not part of the ten-field layout, so trips are stored as
-    typed Parquet between the stages.
-    """
-    trips = occupied_trips(reconstruct_trips(lines, geometry="segment", too_fast_rule="any"))
-    write_typed(trips, trips_out)
-    stored = spark.read.parquet(trips_out)
-    total = total_revenue(airport_trips(stored, distance="path"))
-    write_total_report(total, total_out)
-    return total
+    """Total airport revenue under the alternative readings: any fast segment spoils a
+    trip, proximity of the segment itself, fares on path length."""
+    return airport_revenue_report(
+        spark, lines, trips_out, total_out, geometry="segment", too_fast_rule="any", distance="path"
+    ).total
 
 
 def chained_trip_revenue_report(
     spark: SparkSession, lines: DataFrame, trips_out: str, total_out: str
 ) -> DataFrame:
-    """Airport revenue with trips rebuilt by endpoint matching instead of time order."""
-    segments = with_line_key(line_segments(lines))
-    trips = chain_trips(segments, key="segment_key", order=LINE_ORDER)
-    write_trip_lines(occupied_trips(trips), trips_out)
-    stored = stored_trips(spark, trips_out)
-    total = total_revenue(airport_trips(stored))
-    write_total_report(total, total_out)
-    return total
+    """Total airport revenue with trips rebuilt by endpoint matching instead of time order."""
+    return airport_revenue_report(spark, lines, trips_out, total_out, stitcher="chain").total
 
 
 def distance_report(lines: DataFrame, out: str | None = None) -> DataFrame:

@@ -95,7 +95,7 @@ def airport_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     root = _out(spark, "airport_revenue_report")
     return jobs.airport_revenue_report(
         spark, table(spark, folder, "segment_lines"), f"{root}/trips", f"{root}/total", f"{root}/over_time"
-    )
+    ).daily
 
 
 def airport_revenue_options_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,7 @@ def test_chained_trips_merge_rides_at_one_point(spark, scratch_dir):
 def test_airport_revenue_report_files(spark, scratch_dir):
     lines = lines_df(spark, SEGMENT_LOG)
     out = {k: os.path.join(scratch_dir, k) for k in ("trips", "total", "over_time")}
-    daily = jobs.airport_revenue_report(spark, lines, out["trips"], out["total"], out["over_time"])
+    daily = jobs.airport_revenue_report(spark, lines, out["trips"], out["total"], out["over_time"]).daily
     assert daily.count() == 3
 
     def read(path):
