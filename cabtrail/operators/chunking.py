@@ -125,7 +125,9 @@ def sliced(df: DataFrame, slices: KeySlices | None, ts_col: str = "start_ts") ->
 def _window(key: str, order: list[str]):
     from pyspark.sql import Window
 
-    return Window.partitionBy(key, "chunk").orderBy(*order)
+    # ``_hot`` is constant per key; as a partition key it lets carry summaries
+    # filter hot keys before their shuffle.
+    return Window.partitionBy(key, "chunk", "_hot").orderBy(*order)
 
 
 def with_neighbor(
@@ -160,7 +162,7 @@ def with_neighbor(
         "_nb_last", F.lead(F.lit(1)).over(w).isNull()
     )
     pick = F.max_by if direction == "prev" else F.min_by
-    edge = out.filter("_hot").groupBy(key, "chunk").agg(
+    edge = out.filter("_hot").groupBy(key, "chunk", "_hot").agg(
         *[pick(c, "_nb_rn").alias("_edge_" + c) for c in cols]
     )
     wc = Window.partitionBy(key).orderBy("chunk")
@@ -192,7 +194,7 @@ def with_running_max_before(
     wc = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         df.filter("_hot")
-        .groupBy(key, "chunk")
+        .groupBy(key, "chunk", "_hot")
         .agg(F.max(col).alias("_chunk_max"))
         .select(key, "chunk", F.max("_chunk_max").over(wc).alias("_carry_max"))
     )
@@ -223,7 +225,7 @@ def with_running_count(
     wc = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         df.filter("_hot")
-        .groupBy(key, "chunk")
+        .groupBy(key, "chunk", "_hot")
         .agg(F.sum(F.col(flag).cast("bigint")).alias("_chunk_n"))
         .select(key, "chunk", F.coalesce(F.sum("_chunk_n").over(wc), _zero()).alias("_offset"))
     )

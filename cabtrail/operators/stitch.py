@@ -35,7 +35,10 @@ def label_trips(
     """
     order = order or TIME_ORDER
     df = with_chunk(segments, slices, hot_flag="_hot")
-    w = Window.partitionBy(key, "chunk").orderBy(*order)
+    # ``_hot`` is constant per cab, so adding it to the partition keys changes
+    # nothing but lets the slice summary below filter hot cabs before its
+    # shuffle instead of after.
+    w = Window.partitionBy(key, "chunk", "_hot").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_full = F.lag("is_full").over(w)
     starts = (
@@ -59,7 +62,7 @@ def label_trips(
     # One row per slice of a hot cab: its size, starts, first and last point.
     summary = (
         df.filter("_hot")
-        .groupBy(key, "chunk")
+        .groupBy(key, "chunk", "_hot")
         .agg(
             F.count("*").alias("_n"),
             F.sum(F.col("_start").cast("bigint")).alias("_starts"),
