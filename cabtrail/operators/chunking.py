@@ -3,11 +3,13 @@
 Per-cab work such as trip stitching is a scan of each cab's segments in time
 order.  Partitioning that scan by cab alone sends a hot cab (for instance the
 shared id ``0`` of loggers never configured) to a single task.  Instead each
-cab's sequence is cut into consecutive time slices of bounded size: cabs with
-at most ``rows_per_chunk`` rows keep one slice, hotter cabs get equal-width
-time slices sized to about ``rows_per_chunk`` rows each.  Operators then scan
-``(key, chunk)`` partitions and stitch slice boundaries with a small carry
-table, so no task ever holds more than a slice.
+cab's sequence is cut into consecutive slices of bounded size: cabs with at
+most ``rows_per_chunk`` rows keep one slice; for hotter cabs the rows are
+counted per minute and consecutive minutes are packed into slices of about
+``rows_per_chunk`` rows, so slices stay balanced however unevenly the rows
+fall in time.  Operators then scan ``(key, chunk)`` partitions and repair
+slice boundaries with a small carry table, so no task holds more than a
+slice (or one minute of one cab, when a single minute is denser than that).
 
 Slicing is a pure performance device: results do not depend on it.
 """
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.times import epoch_seconds
@@ -25,24 +27,30 @@ from cabtrail.functions.times import epoch_seconds
 # task to stay well inside executor memory.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
-# Slice tables up to this many rows are broadcast; larger ones are joined by
-# shuffle.  Each row is a key and two longs, so this stays a few megabytes.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Slice and carry tables up to this many rows are broadcast; larger ones are
+# joined by shuffle.  Rows are a key and two or three longs, so this stays
+# within a few tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+# Granularity of the per-key row counts that slices are packed from.
+DEFAULT_BUCKET_SECONDS = 60
 
 
 @dataclass
 class KeySlices:
-    """Time slicing of the hot keys of a table.
+    """Slicing of the hot keys of a table.
 
-    ``table`` has the key column, ``_t0`` (first second) and ``_width`` (slice
-    width in seconds); ``hot_keys`` and ``chunks`` are its row count and the
-    number of slices it defines, both measured when the slicing is planned.
+    ``table`` maps ``(key, _bucket)`` to ``chunk`` for every minute bucket of
+    every hot key; ``hot_keys``, ``table_rows`` and ``chunks`` (slices
+    defined, over all hot keys) are measured when the slicing is planned.
     """
 
     key: str
-    table: DataFrame
+    table: DataFrame | None
     hot_keys: int
     chunks: int
+    table_rows: int = 0
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     @property
@@ -51,7 +59,11 @@ class KeySlices:
 
     def side(self, df: DataFrame) -> DataFrame:
         """The slice table ready to join: broadcast when its measured size allows."""
-        return F.broadcast(df) if self.hot_keys <= self.broadcast_rows else df
+        return F.broadcast(df) if self.table_rows <= self.broadcast_rows else df
+
+
+def _bucket(ts_col: str, bucket_seconds: int) -> F.Column:
+    return F.floor(epoch_seconds(ts_col) / F.lit(bucket_seconds)).cast("bigint")
 
 
 def plan_slices(
@@ -60,57 +72,74 @@ def plan_slices(
     ts_col: str = "start_ts",
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> KeySlices:
-    """Measures per-key row counts on ``source`` and plans slices for the hot keys.
-
-    ``source`` may be the raw table: counts only size the slices, so copies and
-    bad rows do no harm, and the measuring scan reads two columns with a
-    map-side partial aggregate.  One small job runs here to size the result.
+    """Finds the keys with more than ``rows_per_chunk`` rows and packs their minutes into slices.
+
+    ``source`` must hold every row that will later be sliced (the raw feed is
+    fine for its valid segments): counts only size the slices, so copies and
+    bad rows do no harm.  Counting is a map-side partial aggregate over two
+    columns; minute counts are taken for hot keys only, and a running sum
+    over each hot key's minutes assigns the slice.  Small jobs run here to
+    measure the tables that later joins broadcast or shuffle.
     """
-    secs = epoch_seconds(ts_col)
-    stats = (
-        source.select(key, secs.alias("_s"))
-        .filter(F.col("_s").isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_n"), F.min("_s").alias("_t0"), F.max("_s").alias("_t1"))
-        .filter(F.col("_n") > F.lit(rows_per_chunk))
+    rows = source.select(key, _bucket(ts_col, bucket_seconds).alias("_bucket")).filter(F.col("_bucket").isNotNull())
+    hot = rows.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") > F.lit(rows_per_chunk)).select(key)
+    hot_keys = hot.count()
+    if hot_keys == 0:
+        return KeySlices(key, None, 0, 0, 0, bucket_seconds, broadcast_rows)
+    hot_side = F.broadcast(hot) if hot_keys <= broadcast_rows else hot
+    minutes = rows.join(hot_side, on=key, how="left_semi").groupBy(key, "_bucket").agg(F.count("*").alias("_c"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    table = minutes.select(
+        key,
+        "_bucket",
+        F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(rows_per_chunk)).cast("bigint").alias("chunk"),
     )
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"),
+    sc = source.sparkSession.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        from cabtrail.session import checkpoint_root
+
+        checkpoint_root(source.sparkSession)
+        table = table.checkpoint()
+    measured = (
+        table.groupBy(key)
+        .agg(F.count("*").alias("_rows"), F.max("chunk").alias("_last"))
+        .agg(F.sum("_rows").alias("rows"), F.sum(F.col("_last") + 1).alias("chunks"))
+        .first()
     )
-    table = stats.select(key, "_t0", width.alias("_width"), "_t1")
-    table = table.withColumn("_chunks", F.floor((F.col("_t1") - F.col("_t0")) / F.col("_width")) + F.lit(1)).drop("_t1")
-    measured = table.agg(F.count("*").alias("k"), F.coalesce(F.sum("_chunks"), F.lit(0)).alias("c")).first()
     return KeySlices(
-        key=key,
-        table=table.drop("_chunks"),
-        hot_keys=int(measured["k"]),
-        chunks=int(measured["c"]),
-        broadcast_rows=broadcast_rows,
+        key,
+        table,
+        hot_keys,
+        int(measured["chunks"]),
+        int(measured["rows"]),
+        bucket_seconds,
+        broadcast_rows,
     )
 
 
 def with_chunk(
     df: DataFrame, slices: KeySlices | None, ts_col: str = "start_ts", hot_flag: str | None = None
 ) -> DataFrame:
-    """Adds ``chunk``: 0 for ordinary keys, the time slice index for hot keys.
+    """Adds ``chunk``: 0 for ordinary keys, the slice index for hot keys.
 
-    Chunks are monotone in ``ts_col`` within a key, so each is a consecutive
-    stretch of the key's time-ordered sequence.  Rows of a hot key outside the
-    measured time span fall into the first or last slice.  With ``hot_flag``,
-    a boolean column of that name marks the rows of sliced keys.
+    Chunks are non-decreasing in ``ts_col`` within a key, so each is a
+    consecutive stretch of the key's time-ordered sequence.  With
+    ``hot_flag``, a boolean column of that name marks the rows of sliced keys.
     """
     zero = F.lit(0).cast("bigint")
     if slices is None or slices.empty:
         out = df.withColumn("chunk", zero)
         return out.withColumn(hot_flag, F.lit(False)) if hot_flag else out
-    joined = df.join(slices.side(slices.table), on=slices.key, how="left")
-    idx = F.floor((epoch_seconds(ts_col) - F.col("_t0")) / F.col("_width")).cast("bigint")
-    out = joined.withColumn("chunk", F.coalesce(F.greatest(idx, zero), zero))
+    table = slices.table.withColumnRenamed("chunk", "_slice")
+    joined = df.withColumn("_bucket", _bucket(ts_col, slices.bucket_seconds)).join(
+        slices.side(table), on=[slices.key, "_bucket"], how="left"
+    )
+    out = joined.withColumn("chunk", F.coalesce(F.col("_slice"), zero))
     if hot_flag:
-        out = out.withColumn(hot_flag, F.col("_t0").isNotNull())
-    return out.drop("_t0", "_width")
+        out = out.withColumn(hot_flag, F.col("_slice").isNotNull())
+    return out.drop("_bucket", "_slice")
 
 
 def _zero() -> F.Column:

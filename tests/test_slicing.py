@@ -69,3 +69,21 @@ def test_idle_time_unchanged(spark):
     a = activity.idle_time_between_trips(occupied, slices)
     b = activity.idle_time_between_trips(occupied, None)
     assert_same_rows(_rows(a, a.columns), _rows(b, b.columns), "idle")
+
+
+def test_slices_hold_about_rows_per_chunk(spark, feed, small_slices):
+    from pyspark.sql import functions as F
+
+    from cabtrail.operators.chunking import with_chunk
+
+    sizes = with_chunk(feed.filter(F.col("start_ts").isNotNull()), small_slices).groupBy("taxi_id", "chunk").count()
+    per_minute = (
+        feed.filter(F.col("start_ts").isNotNull())
+        .groupBy("taxi_id", F.date_trunc("minute", F.col("start_ts").cast("timestamp")).alias("m"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    assert sizes.agg(F.max("count")).first()[0] <= 150 + per_minute
+    hot = sizes.filter(F.col("chunk") > 0).select("taxi_id").distinct().count()
+    assert hot == small_slices.hot_keys
