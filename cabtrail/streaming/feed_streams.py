@@ -118,25 +118,31 @@ def stream_daily_airport_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _store_stream(spark, folder, "daily_revenue").current_daily()
 
 
-def _replay(spark: SparkSession, folder: str, name: str, with_trips: bool) -> FleetStore:
-    """Applies the feed in batches of one received-at day each, in time order."""
-    feed = table(spark, folder, "gps_segments")
-    store = FleetStore(spark, scratch_path(spark, "replays", name))
-    day = F.col("received_at").cast("date")
-    days = [r["d"] for r in feed.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        batch = feed.filter(day == F.lit(d))
-        touched = store.merge_segments(batch)
+def replay_feed(feed: DataFrame, store: FleetStore, *, batch_days: int = 7, with_trips: bool = True) -> FleetStore:
+    """Applies the feed to ``store`` in batches of ``batch_days`` received-at days, in time order.
+
+    Batch boundaries are read back as a short list of periods (bounded by the
+    calendar); each batch is a filtered scan of the feed.
+    """
+    period = F.floor(F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date")) / F.lit(batch_days))
+    periods = [r["p"] for r in feed.select(period.alias("p")).distinct().orderBy("p").collect()]
+    for p in periods:
+        touched = store.merge_segments(feed.filter(period == F.lit(p)))
         if with_trips:
             store.refresh_trips(touched)
     return store
 
 
+def _replay(spark: SparkSession, folder: str, name: str, with_trips: bool) -> FleetStore:
+    store = FleetStore(spark, scratch_path(spark, "replays", name))
+    return replay_feed(table(spark, folder, "gps_segments"), store, with_trips=with_trips)
+
+
 def merge_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean segment table after merging the feed day by day, keyed by segment id."""
+    """The clean segment table after merging the feed week by week, keyed by segment id."""
     return _replay(spark, folder, "merge_feed_batches", with_trips=False).current_segments().select(*FEED_COLUMNS)
 
 
 def incremental_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored trips table after refreshing it day by day as feed batches arrive."""
+    """The stored trips table after refreshing it week by week as feed batches arrive."""
     return _replay(spark, folder, "incremental_trip_refresh", with_trips=True).current_trips()
