@@ -173,3 +173,78 @@ def test_chained_summary_conserves_segments(spark):
     total = trips.agg(F.sum("segment_count")).first()[0]
     assert total == P.metric_segments(spark, folder).count()
     assert trips.select("taxi_id", "is_full", "trip_no").distinct().count() == trips.count()
+
+
+def _flat_km(slat, slon, elat, elon):
+    import math
+
+    k = math.pi / 180
+    return 6371.009 * math.sqrt(((slat - elat) * k) ** 2 + (math.cos((slat + elat) * k / 2) * (slon - elon) * k) ** 2)
+
+
+def test_chained_summary_matches_model(spark):
+    from cabtrail.plans import reports
+
+    folder = scale_dir("sf0.001")
+    segs = P.metric_segments(spark, folder)
+    rows = {r["segment_id"]: r.asDict() for r in segs.collect()}
+    labels = expected_labels(list(rows.values()))
+    trips = defaultdict(list)
+    for sid, (taxi, full, no, seq) in labels.items():
+        trips[(taxi, full, no)].append((seq, rows[sid]))
+    expected = {}
+    for key, members in trips.items():
+        members.sort(key=lambda m: m[0])
+        first, last = members[0][1], members[-1][1]
+        expected[key] = (
+            len(members),
+            sum(m["duration_h"] for _, m in members),
+            sum(m["distance_km"] for _, m in members),
+            _flat_km(first["start_lat"], first["start_lon"], last["end_lat"], last["end_lon"]),
+            all(m["too_fast"] for _, m in members),
+            any(m["near_airport"] for _, m in members),
+            first["start_ts"],
+        )
+    got = {
+        (r["taxi_id"], r["is_full"], r["trip_no"]): (
+            r["segment_count"], r["duration_h"], r["path_km"], r["distance_km"], r["too_fast"], r["near_airport"], r["start_ts"]
+        )
+        for r in reports.summarize_chained_trips(spark, folder).collect()
+    }
+    assert set(got) == set(expected)
+    for k, want in expected.items():
+        have = got[k]
+        assert have[0] == want[0] and have[4:] == want[4:]
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(have[1:4], want[1:4]))
+
+
+def test_chained_revenue_report_matches_model(spark, scratch_dir):
+    import os
+
+    from cabtrail.plans import jobs
+    from cabtrail.plans.tables import table
+
+    lines = table(spark, scale_dir("sf0.01"), "segment_lines")
+    segs = jobs.line_segments(lines).collect()
+    def order(r):
+        return tuple(r[c] for c in jobs.LINE_ORDER)
+
+    groups = defaultdict(list)
+    for i, r in enumerate(sorted(segs, key=order)):
+        groups[(r["taxi_id"], r["is_full"])].append((i, r))
+    total, count = 0.0, 0
+    for (_, full), members in groups.items():
+        if not full:
+            continue
+        by_key = {i: r for i, r in members}
+        for trip in queue_rule_model([(i, (r["start_lat"], r["start_lon"]), (r["end_lat"], r["end_lon"])) for i, r in members]):
+            parts = [by_key[i] for i in trip]
+            if all(p["too_fast"] for p in parts) or not any(p["near_airport"] for p in parts):
+                continue
+            total += 3.25 + 1.79 * _flat_km(parts[0]["start_lat"], parts[0]["start_lon"], parts[-1]["end_lat"], parts[-1]["end_lon"])
+            count += 1
+    got = jobs.chained_trip_revenue_report(
+        spark, lines, os.path.join(scratch_dir, "trips"), os.path.join(scratch_dir, "total")
+    ).first()
+    assert got["trip_count"] == count
+    assert abs(got["total_revenue"] - total) <= 1e-6 * max(1.0, total)
