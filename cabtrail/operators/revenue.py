@@ -98,14 +98,22 @@ def top_taxis_by_revenue(fares: DataFrame, n: int = 10) -> DataFrame:
 def revenue_rollup(moving: DataFrame) -> DataFrame:
     """Revenue by day and pickup hour, with day subtotals and a grand total.
 
-    ``rollup`` emits the grand total even over no rows; NULL in a key means "all".
+    NULL in a key means "all".  Grouped rows come from ``rollup``; the grand
+    total comes from a global aggregate, which yields its one row even over no
+    trips (``rollup`` over an empty input yields none).
     """
     hours = moving.withColumn("pickup_hour", F.hour("start_ts").cast("int"))
-    return (
+    measures = [F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue"), F.count("*").alias("trip_count")]
+    grouped = (
         hours.rollup("service_date", "pickup_hour")
-        .agg(F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue"), F.count("*").alias("trip_count"))
+        .agg(*measures, F.grouping_id().alias("_level"))
+        .filter(F.col("_level") < 3)
         .select("service_date", "pickup_hour", "revenue", "trip_count")
     )
+    grand = hours.agg(*measures).select(
+        F.lit(None).cast("date").alias("service_date"), F.lit(None).cast("int").alias("pickup_hour"), "revenue", "trip_count"
+    )
+    return grouped.unionByName(grand)
 
 
 def rolling_revenue(daily: DataFrame, days: int = 7) -> DataFrame:

@@ -78,3 +78,11 @@ def test_time_order_trips_plan(spark):
     # The unused start status is pruned from the scan.
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("start_status" not in line for line in scan)
+
+
+def test_rollup_grand_total_over_no_trips(spark):
+    from cabtrail.operators.revenue import revenue_rollup
+
+    empty = spark.createDataFrame([], "service_date date, start_ts timestamp_ntz, fare double")
+    rows = revenue_rollup(empty).collect()
+    assert [tuple(r) for r in rows] == [(None, None, 0.0, 0)]
