@@ -204,19 +204,39 @@ def distance_report(lines: DataFrame, out: str | None = None) -> DataFrame:
     return dist
 
 
+def file_set_id(lines: DataFrame) -> int:
+    """A number naming the set of input files, computed without listing them on one machine.
+
+    Sums 64-bit hashes of the distinct file names; the same files always give
+    the same number.
+    """
+    value = lines.select("file_name").distinct().agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()[0]
+    return int(value or 0) % (1 << 63)
+
+
 def segment_log_ingest(lines: DataFrame, segments_out: str, quarantine_out: str) -> DataFrame:
     """Lands raw logs as a typed segment table partitioned by start date, plus a quarantine.
 
+    Each run writes under its own ``ingest_batch`` partition, named after the
+    set of files it read, with dynamic partition overwrite: rerunning the
+    same files replaces their earlier rows and leaves other runs' rows alone.
     One parse feeds both outputs (persisted between the two writes); returns
     the per-file line accounting.
     """
     from pyspark import StorageLevel
 
+    batch = F.lit(file_set_id(lines)).cast("bigint").alias("ingest_batch")
     parsed = parse_segment_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = parsed.filter("is_valid").drop("line", "is_valid").withColumn("service_date", service_date("start_ts"))
-        write_typed(valid, segments_out, partition_by=["service_date"])
-        write_typed(parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "line"), quarantine_out)
+        valid = (
+            parsed.filter("is_valid")
+            .drop("line", "is_valid")
+            .withColumn("service_date", service_date("start_ts"))
+            .withColumn("ingest_batch", batch)
+        )
+        write_typed(valid, segments_out, partition_by=["ingest_batch", "service_date"], dynamic=True)
+        rejected = parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "line", batch)
+        write_typed(rejected, quarantine_out, partition_by=["ingest_batch"], dynamic=True)
     finally:
         parsed.unpersist()
     return segment_log_file_report(lines)

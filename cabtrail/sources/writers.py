@@ -40,9 +40,14 @@ def write_trip_lines(trips: DataFrame, path: str) -> None:
     trip_lines(trips).write.mode("overwrite").text(path)
 
 
-def write_typed(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Stores a typed table as Parquet, optionally partitioned."""
+def write_typed(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+    """Stores a typed table as Parquet, optionally partitioned.
+
+    With ``dynamic``, only the partitions present in ``df`` are replaced.
+    """
     writer = df.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

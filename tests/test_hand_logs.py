@@ -209,3 +209,15 @@ def test_cli_exit_codes(scratch_dir):
         capture_output=True, text=True, timeout=600,
     )
     assert failed.returncode == 1
+
+
+def test_log_ingest_replaces_only_the_same_files(spark, scratch_dir):
+    seg_out, bad_out = os.path.join(scratch_dir, "segs"), os.path.join(scratch_dir, "bad")
+    first = lines_df(spark, SEGMENT_LOG, "logs/a.segments")
+    second = lines_df(spark, MALFORMED_LOG, "logs/b.segments")
+    jobs.segment_log_ingest(first, seg_out, bad_out)
+    jobs.segment_log_ingest(second, seg_out, bad_out)
+    jobs.segment_log_ingest(first, seg_out, bad_out)
+    stored = spark.read.parquet(seg_out)
+    assert stored.count() == 16 + 3
+    assert spark.read.parquet(bad_out).count() == second.count() - 3
