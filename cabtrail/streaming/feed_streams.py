@@ -127,9 +127,11 @@ def replay_feed(feed: DataFrame, store: FleetStore, *, batch_days: int = 7, with
     period = F.floor(F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date")) / F.lit(batch_days))
     periods = [r["p"] for r in feed.select(period.alias("p")).distinct().orderBy("p").collect()]
     for p in periods:
-        touched = store.merge_segments(feed.filter(period == F.lit(p)))
+        batch = feed.filter(period == F.lit(p))
         if with_trips:
-            store.refresh_trips(touched)
+            store.apply(batch)
+        else:
+            store.merge_segments(batch)
     return store
 
 

@@ -107,7 +107,7 @@ class FleetStore:
         Returns the buckets touched (at most the bucket count, read back as a
         short list to drive partition pruning).
         """
-        good = batch.filter(good_delivery()).select(*FEED_COLUMNS).withColumn("bucket", bucket_of(buckets=self.n_buckets))
+        good = self._good(batch)
         touched = sorted(r["bucket"] for r in good.select("bucket").distinct().collect())
         if not touched:
             return []
@@ -115,13 +115,32 @@ class FleetStore:
         self.segments.replace_buckets(merged)
         return touched
 
-    def refresh_trips(self, touched: list[int]) -> None:
-        """Restitches every cab of the touched buckets and replaces their trips and daily sums."""
+    def _good(self, batch: DataFrame) -> DataFrame:
+        return batch.filter(good_delivery()).select(*FEED_COLUMNS).withColumn("bucket", bucket_of(buckets=self.n_buckets))
+
+    def refresh_trips(self, touched: list[int], cabs: DataFrame | None = None) -> None:
+        """Restitches the cabs a batch touched and replaces their trips and daily sums.
+
+        ``cabs`` (one ``taxi_id`` column) limits the work to the cabs that got
+        new deliveries; other cabs of the touched buckets keep their stored
+        trips, which are carried over when the buckets are rewritten.  Without
+        it, every cab of the touched buckets is restitched.
+        """
         if not touched:
             return
-        segs = with_segment_metrics(self.segments.buckets(touched).drop("bucket"))
-        trips = summarize_trips(label_trips(segs, plan_slices(segs)))
-        self.trips.replace_buckets(trips.withColumn("bucket", bucket_of(buckets=self.n_buckets)))
+        segs = self.segments.buckets(touched).drop("bucket")
+        kept = self.trips.buckets(touched)
+        if cabs is not None:
+            cabs = cabs.select("taxi_id").distinct()
+            segs = segs.join(cabs, on="taxi_id", how="left_semi")
+            kept = kept.join(cabs, on="taxi_id", how="left_anti")
+        else:
+            kept = kept.limit(0)
+        segs = with_segment_metrics(segs)
+        fresh_trips = summarize_trips(label_trips(segs, plan_slices(segs)))
+        self.trips.replace_buckets(
+            fresh_trips.withColumn("bucket", bucket_of(buckets=self.n_buckets)).unionByName(kept)
+        )
         fresh = self.trips.buckets(touched)
         daily = (
             moving_airport_trips(fresh)
@@ -136,7 +155,9 @@ class FleetStore:
         self.daily_by_bucket.replace_buckets(daily.select("service_date", "revenue", "trip_count", "bucket").unionByName(placeholders))
 
     def apply(self, batch: DataFrame) -> None:
-        self.refresh_trips(self.merge_segments(batch))
+        """Merges a batch and restitches the cabs it delivered segments for."""
+        cabs = self._good(batch).select("taxi_id").distinct()
+        self.refresh_trips(self.merge_segments(batch), cabs)
 
     def current_segments(self) -> DataFrame:
         return self.segments.read().select(*FEED_COLUMNS)
