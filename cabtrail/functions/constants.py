@@ -1,8 +1,7 @@
-"""Fixed parameters of the fleet model.
+"""Fixed parameters of the fleet model: the airport, the fare table and the speed limit.
 
-These are the values the original taxi jobs hard-code; every operator takes
-them as keyword defaults so a caller can point the same code at another site,
-fare table or speed limit.
+Every operator takes them as keyword defaults, so a caller can point the same
+code at another site, fare table or speed limit.
 """
 
 from __future__ import annotations
