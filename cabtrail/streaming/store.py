@@ -1,27 +1,43 @@
-"""Upsertable tables on plain Parquet, for batch merges and streaming sinks.
-
-Rows are partitioned by a hash bucket of the cab id.  A merge rewrites only
-the buckets a batch touches: new contents are computed from the old bucket and
-the batch, staged under the table's own folder, then swapped in with a dynamic
-partition overwrite.  Every merge is a pure function of (old contents, batch)
-that tolerates the batch being applied already, so repeating a batch, or
-rerunning one stopped midway, leaves the table as if it ran once.
+"""Incrementally maintained segment and trip tables on plain Parquet.
+
+The clean segment table is partitioned by ``(bucket, service_date)`` (a hash
+bucket of the cab id and the start date) and keeps each segment's trip number
+from its last stitch; the trip table is partitioned by ``(bucket,
+start_date)``.  A batch of deliveries is applied in two steps:
+
+1. **Merge.**  Only the ``(bucket, date)`` partitions the batch lands in are
+   read; each segment id keeps its earliest delivery, and segments new to the
+   table have no trip number yet.
+2. **Restitch the tail.**  For every cab with new segments, trips that started
+   before its earliest new segment cannot change, except the last of them,
+   which a new segment may extend.  So the cab is restitched from that trip
+   on, with trip numbers offset to follow the unchanged ones, and only the
+   date partitions from that trip's start onward are rewritten.  Live data
+   arrives in time order, so the tail is short; a late segment restitches
+   the cab from the point it lands.
+
+Rewrites are staged under the table's own folder and swapped in with a
+dynamic partition overwrite.  Each step is a function of the stored tables
+and the batch that tolerates the batch being applied already, and the trip
+table is swapped before the segment labels, so repeating a batch, or rerunning
+one stopped midway, leaves the tables as if it ran once.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabtrail.operators.chunking import plan_slices
-from cabtrail.operators.revenue import moving_airport_trips
+from cabtrail.functions.times import service_date
+from cabtrail.operators.chunking import DEFAULT_BROADCAST_ROWS, plan_slices
 from cabtrail.operators.metrics import with_segment_metrics
+from cabtrail.operators.revenue import daily_revenue, moving_airport_trips
 from cabtrail.operators.stitch import label_trips
 from cabtrail.operators.summarize import TRIP_COLUMNS, summarize_trips
-from cabtrail.sources.feed import FEED_COLUMNS, earliest_delivery, good_delivery
+from cabtrail.sources.feed import FEED_COLUMNS, good_delivery
 
 DEFAULT_BUCKETS = 64
 
@@ -30,48 +46,54 @@ def bucket_of(col: str = "taxi_id", buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _filesystem(spark, path)
+    return fs.exists(p)
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this process created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _filesystem(spark, path)
+    fs.delete(p, True)
 
 
-class BucketedTable:
-    """A Parquet table at ``path`` partitioned by ``bucket``."""
+class PartitionedTable:
+    """A Parquet table at ``path`` partitioned by ``partition_cols``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[T.StructField]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.partition_cols = [f.name for f in partition_cols]
+        self.schema = T.StructType(list(schema.fields) + list(partition_cols))
 
     def read(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])
         if _exists(self.spark, self.path):
-            return self.spark.read.schema(full).parquet(self.path)
-        return self.spark.createDataFrame([], full)
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.createDataFrame([], self.schema)
 
-    def buckets(self, buckets: list[int]) -> DataFrame:
-        return self.read().filter(F.col("bucket").isin(buckets))
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Replaces every bucket present in ``rows`` (which carry a ``bucket`` column).
-
-        The new contents are computed from the old ones, so they are staged
-        first and only then swapped in; the staging folder is removed after.
-        """
+    def stage(self, rows: DataFrame) -> str:
+        """Writes ``rows`` to a fresh staging folder and returns it."""
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.schema(self.read().schema).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
+        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
+        return staging
+
+    def swap(self, staging: str) -> None:
+        """Replaces every partition present in a staged folder, then removes the folder."""
+        staged = self.spark.read.schema(self.schema).parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *self.partition_cols
+        ).parquet(self.path)
         _remove_own(self.spark, staging)
 
+    def replace(self, rows: DataFrame) -> None:
+        self.swap(self.stage(rows))
+
 
 FEED_SCHEMA = T.StructType(
     [
@@ -89,75 +111,194 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("taxi_id", T.IntegerType()),
+        T.StructField("trip_no", T.LongType()),
+        T.StructField("is_full", T.BooleanType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
+        T.StructField("start_lat", T.DoubleType()),
+        T.StructField("start_lon", T.DoubleType()),
+        T.StructField("end_lat", T.DoubleType()),
+        T.StructField("end_lon", T.DoubleType()),
+        T.StructField("duration_h", T.DoubleType()),
+        T.StructField("path_km", T.DoubleType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("segment_count", T.LongType()),
+        T.StructField("too_fast", T.BooleanType()),
+        T.StructField("near_airport", T.BooleanType()),
+    ]
+)
+
+_BUCKET = T.StructField("bucket", T.IntegerType())
+
+
+def _side(df: DataFrame, rows: int, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(df) if rows <= limit else df
+
 
 class FleetStore:
-    """Clean segments, stitched trips and daily airport revenue, kept current batch by batch."""
+    """Clean segments and stitched trips, kept current batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.n_buckets = buckets
-        self.segments = BucketedTable(spark, f"{self.root}/segments", FEED_SCHEMA)
-        self.trips = BucketedTable(spark, f"{self.root}/trips", _trip_schema())
-        self.daily_by_bucket = BucketedTable(spark, f"{self.root}/daily_by_bucket", _daily_schema())
+        self.segments = PartitionedTable(
+            spark,
+            f"{self.root}/segments",
+            T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("trip_no", T.LongType())]),
+            [_BUCKET, T.StructField("service_date", T.DateType())],
+        )
+        self.trips = PartitionedTable(spark, f"{self.root}/trips", TRIP_SCHEMA, [_BUCKET, T.StructField("start_date", T.DateType())])
+
+    # -- merge ---------------------------------------------------------------
 
-    def merge_segments(self, batch: DataFrame) -> list[int]:
+    def _good(self, batch: DataFrame) -> DataFrame:
+        return (
+            batch.filter(good_delivery())
+            .select(*FEED_COLUMNS)
+            .withColumn("trip_no", F.lit(None).cast("bigint"))
+            .withColumn("bucket", bucket_of(buckets=self.n_buckets))
+            .withColumn("service_date", service_date("start_ts"))
+        )
+
+    @staticmethod
+    def _in_partitions(parts: list[tuple]) -> F.Column:
+        """A literal predicate on the partition columns, which Parquet partition pruning uses."""
+        by_bucket: dict = {}
+        for bucket, day in parts:
+            by_bucket.setdefault(bucket, []).append(day)
+        keep = F.lit(False)
+        for bucket, days in by_bucket.items():
+            keep = keep | ((F.col("bucket") == F.lit(bucket)) & F.col("service_date").isin(days))
+        return keep
+
+    def merge_segments(self, batch: DataFrame) -> list[tuple]:
         """Upserts a batch's good deliveries by segment id, keeping each id's earliest delivery.
 
-        Returns the buckets touched (at most the bucket count, read back as a
-        short list to drive partition pruning).
+        Reads and rewrites only the ``(bucket, service_date)`` partitions the
+        batch lands in (a list bounded by buckets times days, returned).  A
+        stored segment keeps its trip number; a segment new to the table has
+        none until :meth:`restitch`.
         """
         good = self._good(batch)
-        touched = sorted(r["bucket"] for r in good.select("bucket").distinct().collect())
-        if not touched:
+        parts = [(r["bucket"], r["service_date"]) for r in good.select("bucket", "service_date").distinct().collect()]
+        if not parts:
             return []
-        merged = earliest_delivery(self.segments.buckets(touched).unionByName(good))
-        self.segments.replace_buckets(merged)
-        return touched
+        old = self.segments.read().filter(self._in_partitions(parts))
+        # Earliest delivery wins; on a tie a stored (labelled) copy wins, so a
+        # repeated batch leaves nothing to restitch.
+        w = Window.partitionBy("segment_id").orderBy(
+            F.col("received_at").asc_nulls_last(), F.col("trip_no").asc_nulls_last()
+        )
+        merged = (
+            old.unionByName(good)
+            .withColumn("_copy", F.row_number().over(w))
+            .filter(F.col("_copy") == 1)
+            .drop("_copy")
+        )
+        self.segments.replace(merged)
+        return parts
 
-    def _good(self, batch: DataFrame) -> DataFrame:
-        return batch.filter(good_delivery()).select(*FEED_COLUMNS).withColumn("bucket", bucket_of(buckets=self.n_buckets))
+    # -- restitch ------------------------------------------------------------
 
-    def refresh_trips(self, touched: list[int], cabs: DataFrame | None = None) -> None:
-        """Restitches the cabs a batch touched and replaces their trips and daily sums.
+    def restitch(self, parts: list[tuple]) -> None:
+        """Restitches every cab with unlabelled segments in ``parts`` from its last trip before them.
 
-        ``cabs`` (one ``taxi_id`` column) limits the work to the cabs that got
-        new deliveries; other cabs of the touched buckets keep their stored
-        trips, which are carried over when the buckets are rewritten.  Without
-        it, every cab of the touched buckets is restitched.
+        ``parts`` are the partitions a merge touched; a rerun of the same batch
+        touches the same ones, so segments left unlabelled by a stopped run
+        are found again.
         """
-        if not touched:
+        if not parts:
             return
-        segs = self.segments.buckets(touched).drop("bucket")
-        kept = self.trips.buckets(touched)
-        if cabs is not None:
-            cabs = cabs.select("taxi_id").distinct()
-            segs = segs.join(cabs, on="taxi_id", how="left_semi")
-            kept = kept.join(cabs, on="taxi_id", how="left_anti")
-        else:
-            kept = kept.limit(0)
-        segs = with_segment_metrics(segs)
-        fresh_trips = summarize_trips(label_trips(segs, plan_slices(segs)))
-        self.trips.replace_buckets(
-            fresh_trips.withColumn("bucket", bucket_of(buckets=self.n_buckets)).unionByName(kept)
+        segs = self.segments.read()
+        fresh = segs.filter(self._in_partitions(parts)).filter(F.col("trip_no").isNull())
+        first_new = fresh.groupBy("taxi_id", "bucket").agg(F.min("start_ts").alias("_t_new"))
+        n_cabs = first_new.count()
+        if n_cabs == 0:
+            return
+        cabs = _side(first_new, n_cabs)
+        buckets = [r["bucket"] for r in first_new.select("bucket").distinct().collect()]
+        trips_in_buckets = self.trips.read().filter(F.col("bucket").isin(buckets))
+        # The last stored trip starting before a cab's first new segment is the
+        # first one that can change; earlier trips keep their rows and numbers.
+        prior = (
+            trips_in_buckets.select("taxi_id", "trip_no", "start_ts")
+            .join(cabs, on="taxi_id")
+            .filter(F.col("start_ts") < F.col("_t_new"))
+            .groupBy("taxi_id")
+            .agg(F.max("trip_no").alias("_k"), F.max_by("start_ts", "trip_no").alias("_from"))
+        )
+        cuts = first_new.join(prior, on="taxi_id", how="left").select(
+            "taxi_id",
+            "bucket",
+            F.coalesce(F.col("_k"), F.lit(1)).cast("bigint").alias("_k"),
+            F.col("_from").cast("date").alias("_from_date"),
+        )
+        cuts = cuts.checkpoint() if self.spark.sparkContext.getCheckpointDir() else cuts.cache()
+        cut_side = _side(cuts, n_cabs)
+
+        # Segments to restitch: the tail of each touched cab.  A literal
+        # predicate per touched bucket (at most the bucket count) lets Parquet
+        # partition pruning keep the scan to those buckets and, per bucket, to
+        # the dates from its earliest restitch point on.
+        since = cuts.groupBy("bucket").agg(
+            F.when(F.count("*") == F.count("_from_date"), F.min("_from_date")).alias("_since")
+        )
+        keep = F.lit(False)
+        for r in since.collect():
+            in_bucket = F.col("bucket") == F.lit(r["bucket"])
+            if r["_since"] is not None:
+                in_bucket = in_bucket & (F.col("service_date") >= F.lit(r["_since"]))
+            keep = keep | in_bucket
+        candidates = segs.filter(keep)
+        tail = candidates.join(cut_side.drop("bucket"), on="taxi_id").filter(
+            F.col("trip_no").isNull() | (F.col("trip_no") >= F.col("_k"))
+        )
+        measured = with_segment_metrics(tail.drop("trip_no"))
+        labelled = label_trips(measured, plan_slices(measured)).withColumn(
+            "trip_no", F.col("trip_no") + F.col("_k") - F.lit(1)
         )
-        fresh = self.trips.buckets(touched)
-        daily = (
-            moving_airport_trips(fresh)
-            .groupBy("bucket", "service_date")
-            .agg(F.sum("fare").alias("revenue"), F.count("*").alias("trip_count"))
+
+        # New trips replace the cab's trips from the restitch point on.
+        new_trips = (
+            summarize_trips(labelled)
+            .withColumn("bucket", bucket_of(buckets=self.n_buckets))
+            .withColumn("start_date", F.col("start_ts").cast("date"))
+        )
+        stale = trips_in_buckets.join(cut_side.drop("bucket"), on="taxi_id").filter(F.col("trip_no") >= F.col("_k"))
+        trip_parts = (
+            stale.select("bucket", "start_date").unionByName(new_trips.select("bucket", "start_date")).distinct()
+        )
+        kept = trips_in_buckets.join(trip_parts, on=["bucket", "start_date"], how="left_semi").join(
+            stale.select("taxi_id", "trip_no"), on=["taxi_id", "trip_no"], how="left_anti"
         )
-        # A touched bucket may have lost all its airport trips; a placeholder row
-        # with no date keeps the bucket present so its old sums are replaced.
-        placeholders = self.spark.createDataFrame(
-            [(None, 0.0, 0, b) for b in touched], "service_date date, revenue double, trip_count bigint, bucket int"
+        trips_staged = self.trips.stage(kept.unionByName(new_trips.select(*self.trips.schema.names)))
+
+        # Segment labels of the restitched tails.
+        labels = labelled.select("segment_id", F.col("trip_no").alias("_new"))
+        seg_parts = tail.select("bucket", "service_date").distinct()
+        relabelled = (
+            candidates.join(seg_parts, on=["bucket", "service_date"], how="left_semi")
+            .join(labels, on="segment_id", how="left")
+            .withColumn("trip_no", F.coalesce(F.col("_new"), F.col("trip_no")))
+            .drop("_new")
         )
-        self.daily_by_bucket.replace_buckets(daily.select("service_date", "revenue", "trip_count", "bucket").unionByName(placeholders))
+        segments_staged = self.segments.stage(relabelled)
+        # Trips first: if a stop comes between the swaps, the segments still
+        # lack labels and the rerun restitches the same tails.
+        self.trips.swap(trips_staged)
+        self.segments.swap(segments_staged)
+        if not self.spark.sparkContext.getCheckpointDir():
+            cuts.unpersist()
 
     def apply(self, batch: DataFrame) -> None:
-        """Merges a batch and restitches the cabs it delivered segments for."""
-        cabs = self._good(batch).select("taxi_id").distinct()
-        self.refresh_trips(self.merge_segments(batch), cabs)
+        """Merges a batch and restitches the cabs it delivered new segments for."""
+        self.restitch(self.merge_segments(batch))
+
+    # -- views ---------------------------------------------------------------
 
     def current_segments(self) -> DataFrame:
         return self.segments.read().select(*FEED_COLUMNS)
@@ -166,41 +307,8 @@ class FleetStore:
         return self.trips.read().select(*TRIP_COLUMNS)
 
     def current_daily(self) -> DataFrame:
-        return self.daily_by_bucket.read().filter(F.col("service_date").isNotNull()).groupBy("service_date").agg(
-            F.sum("revenue").alias("revenue"), F.sum("trip_count").alias("trip_count")
-        )
+        """Daily airport revenue over the stored trips."""
+        return daily_revenue(moving_airport_trips(self.current_trips()))
 
 
-def _trip_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("taxi_id", T.IntegerType()),
-            T.StructField("trip_no", T.LongType()),
-            T.StructField("is_full", T.BooleanType()),
-            T.StructField("start_ts", T.TimestampNTZType()),
-            T.StructField("end_ts", T.TimestampNTZType()),
-            T.StructField("start_lat", T.DoubleType()),
-            T.StructField("start_lon", T.DoubleType()),
-            T.StructField("end_lat", T.DoubleType()),
-            T.StructField("end_lon", T.DoubleType()),
-            T.StructField("duration_h", T.DoubleType()),
-            T.StructField("path_km", T.DoubleType()),
-            T.StructField("distance_km", T.DoubleType()),
-            T.StructField("segment_count", T.LongType()),
-            T.StructField("too_fast", T.BooleanType()),
-            T.StructField("near_airport", T.BooleanType()),
-        ]
-    )
-
-
-def _daily_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("service_date", T.DateType()),
-            T.StructField("revenue", T.DoubleType()),
-            T.StructField("trip_count", T.LongType()),
-        ]
-    )
-
-
-__all__ = ["BucketedTable", "FleetStore", "bucket_of"]
+__all__ = ["FleetStore", "PartitionedTable", "bucket_of"]
