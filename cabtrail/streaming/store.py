@@ -152,6 +152,12 @@ class FleetStore:
             [_BUCKET, T.StructField("service_date", T.DateType())],
         )
         self.trips = PartitionedTable(spark, f"{self.root}/trips", TRIP_SCHEMA, [_BUCKET, T.StructField("start_date", T.DateType())])
+        self.daily = PartitionedTable(
+            spark,
+            f"{self.root}/daily",
+            T.StructType([T.StructField("revenue", T.DoubleType()), T.StructField("trip_count", T.LongType())]),
+            [T.StructField("service_date", T.DateType())],
+        )
 
     # -- merge ---------------------------------------------------------------
 
@@ -287,13 +293,33 @@ class FleetStore:
             .drop("_new")
         )
         segments_staged = self.segments.stage(relabelled)
+        days = [r["start_date"] for r in trip_parts.select("start_date").distinct().collect()]
         # Trips first: if a stop comes between the swaps, the segments still
         # lack labels and the rerun restitches the same tails.
         self.trips.swap(trips_staged)
         self.segments.swap(segments_staged)
+        self._upsert_daily(days)
         if not self.spark.sparkContext.getCheckpointDir():
             cuts.unpersist()
 
+    def _upsert_daily(self, days: list) -> None:
+        """Recomputes daily airport revenue for the start dates whose trips changed.
+
+        A date that lost all its airport trips gets a zero-count row, so its
+        old sums are replaced; readers skip such rows.
+        """
+        if not days:
+            return
+        trips = self.trips.read().filter(F.col("start_date").isin(days)).select(*TRIP_COLUMNS)
+        sums = daily_revenue(moving_airport_trips(trips))
+        empty_days = self.spark.createDataFrame([(d, None, 0) for d in days], "service_date date, revenue double, trip_count bigint")
+        rows = (
+            sums.unionByName(empty_days)
+            .groupBy("service_date")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("trip_count").alias("trip_count"))
+        )
+        self.daily.replace(rows)
+
     def apply(self, batch: DataFrame) -> None:
         """Merges a batch and restitches the cabs it delivered new segments for."""
         self.restitch(self.merge_segments(batch))
@@ -307,8 +333,8 @@ class FleetStore:
         return self.trips.read().select(*TRIP_COLUMNS)
 
     def current_daily(self) -> DataFrame:
-        """Daily airport revenue over the stored trips."""
-        return daily_revenue(moving_airport_trips(self.current_trips()))
+        """The daily airport revenue table, upserted by service date as batches land."""
+        return self.daily.read().filter(F.col("trip_count") > 0).select("service_date", "revenue", "trip_count")
 
 
 __all__ = ["FleetStore", "PartitionedTable", "bucket_of"]
