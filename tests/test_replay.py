@@ -31,3 +31,46 @@ def test_daily_batches_and_repeats(spark, scratch_dir):
     daily = store.current_daily()
     want_daily = reports.daily_airport_revenue(spark, folder)
     assert_same_rows([tuple(r) for r in daily.collect()], [tuple(r) for r in want_daily.collect()], "daily")
+
+
+def test_rerun_after_a_stop_between_swaps(spark, scratch_dir):
+    """A stop after the trips swap but before the segment labels swap; the rerun repairs it."""
+    folder = scale_dir("sf0.001")
+    feed = table(spark, folder, "gps_segments")
+    store = FleetStore(spark, os.path.join(scratch_dir, "store"), buckets=4)
+    cut = feed.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    first = feed.filter(F.col("received_at") < F.lit(cut))
+    second = feed.filter(F.col("received_at") >= F.lit(cut))
+    store.apply(first)
+
+    original_swap = store.segments.swap
+    calls = {"n": 0}
+
+    def failing_swap(staging):
+        calls["n"] += 1
+        # The merge swap (first call) succeeds; the label swap (second) stops.
+        if calls["n"] == 2:
+            raise RuntimeError("stopped")
+        return original_swap(staging)
+
+    store.segments.swap = failing_swap
+    try:
+        store.apply(second)
+    except RuntimeError:
+        pass
+    store.segments.swap = original_swap
+    store.apply(second)
+    expected = reports.summarize_trips(spark, folder)
+    trips = store.current_trips()
+    assert_same_rows([tuple(r) for r in trips.collect()], [tuple(r) for r in expected.select(*trips.columns).collect()], "trips")
+
+
+def test_stream_restart_adds_no_repeats(spark, scratch_dir):
+    from cabtrail.streaming import feed_streams, transforms
+
+    folder = scale_dir("sf0.001")
+    root = os.path.join(scratch_dir, "dedup")
+    first = feed_streams._append_to_files(spark, transforms.unique_segments(feed_streams._feed_stream(spark, folder)), root)
+    n = first.count()
+    again = feed_streams._append_to_files(spark, transforms.unique_segments(feed_streams._feed_stream(spark, folder)), root)
+    assert again.count() == n == again.select("segment_id").distinct().count()
