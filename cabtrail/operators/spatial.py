@@ -55,14 +55,17 @@ def _cells(lo_lat, hi_lat, lo_lon, hi_lon, cells_per_degree: int):
 
 
 def segments_near_sites(
-    segments: DataFrame, sites: DataFrame, cells_per_degree: int = 20
+    segments: DataFrame, sites: DataFrame, cells_per_degree: int = 20, max_cells: int = 64
 ) -> DataFrame:
     """Pairs of segment and site where the segment passes within the site's radius.
 
     A grid join instead of testing every pair: sites cover the cells of their
     radius box, segments the cells of their bounding box, the two meet on an
-    equi-join by cell, and the exact test runs on the candidates only.  The
-    result has one row per matching ``(segment_id, poi_id)``.
+    equi-join by cell, and the exact test runs on the candidates only.  A
+    segment whose box spans more than ``max_cells`` cells (a wild GPS jump)
+    would explode into cells, so those few are matched against the sites by
+    box overlap instead, with the sites broadcast: the sites table is small and
+    fixed.  The result has one row per matching ``(segment_id, poi_id)``.
     """
     s_lat, s_lon = _cells(
         F.col("lat") - F.col("radius_deg"),
@@ -76,25 +79,38 @@ def segments_near_sites(
         .select("*", F.explode("_lons").alias("cell_lon"))
         .drop("_lons")
     )
-    g_lat, g_lon = _cells(
-        F.least("start_lat", "end_lat"),
-        F.greatest("start_lat", "end_lat"),
-        F.least("start_lon", "end_lon"),
-        F.greatest("start_lon", "end_lon"),
-        cells_per_degree,
-    )
+    k = F.lit(float(cells_per_degree))
+    lo_lat, hi_lat = F.least("start_lat", "end_lat"), F.greatest("start_lat", "end_lat")
+    lo_lon, hi_lon = F.least("start_lon", "end_lon"), F.greatest("start_lon", "end_lon")
+    n_cells = (F.floor(hi_lat * k) - F.floor(lo_lat * k) + 1) * (F.floor(hi_lon * k) - F.floor(lo_lon * k) + 1)
+    sized = segments.withColumn("_long", n_cells > F.lit(max_cells))
+    g_lat, g_lon = _cells(lo_lat, hi_lat, lo_lon, hi_lon, cells_per_degree)
     seg_cells = (
-        segments.select("*", F.explode(g_lat).alias("cell_lat"), g_lon.alias("_lons"))
+        sized.filter(~F.col("_long"))
+        .select("*", F.explode(g_lat).alias("cell_lat"), g_lon.alias("_lons"))
         .select("*", F.explode("_lons").alias("cell_lon"))
         .drop("_lons")
     )
     near = near_segment(F.col("lat"), F.col("lon"), F.col("radius_deg"))
-    return (
+    short_pairs = (
         seg_cells.join(site_cells, on=["cell_lat", "cell_lon"], how="inner")
         .filter(near)
-        .drop("cell_lat", "cell_lon", "lat", "lon", "radius_deg")
+        .drop("cell_lat", "cell_lon", "lat", "lon", "radius_deg", "_long")
         .dropDuplicates(["segment_id", "poi_id"])
     )
+    overlap = (
+        (F.col("lat") + F.col("radius_deg") >= lo_lat)
+        & (F.col("lat") - F.col("radius_deg") <= hi_lat)
+        & (F.col("lon") + F.col("radius_deg") >= lo_lon)
+        & (F.col("lon") - F.col("radius_deg") <= hi_lon)
+    )
+    long_pairs = (
+        sized.filter(F.col("_long"))
+        .join(F.broadcast(sites.select("poi_id", "lat", "lon", "radius_deg")), on=overlap, how="inner")
+        .filter(near)
+        .drop("lat", "lon", "radius_deg", "_long")
+    )
+    return short_pairs.unionByName(long_pairs)
 
 
 def poi_trip_counts(labelled_occupied: DataFrame, sites: DataFrame, cells_per_degree: int = 20) -> DataFrame:

@@ -86,3 +86,21 @@ def test_rollup_grand_total_over_no_trips(spark):
     empty = spark.createDataFrame([], "service_date date, start_ts timestamp_ntz, fare double")
     rows = revenue_rollup(empty).collect()
     assert [tuple(r) for r in rows] == [(None, None, 0.0, 0)]
+
+
+def test_sites_near_long_and_short_segments(spark):
+    from cabtrail.operators.spatial import segments_near_sites
+
+    # Made-up sites and segments: one ordinary segment, one GPS jump to a 0,0 fix.
+    sites = spark.createDataFrame(
+        [(1, 37.62, -122.38, 0.01), (2, 37.0, -61.0, 0.01), (3, 10.0, 10.0, 0.01), (4, 18.81, -61.19, 0.01)],
+        "poi_id bigint, lat double, lon double, radius_deg double",
+    )
+    segs = spark.createDataFrame(
+        [(1, 37.615, -122.385, 37.625, -122.375), (2, 37.62, -122.38, 0.0, 0.0)],
+        "segment_id bigint, start_lat double, start_lon double, end_lat double, end_lon double",
+    )
+    got = {(r["segment_id"], r["poi_id"]) for r in segments_near_sites(segs, sites).collect()}
+    # The jump starts at site 1 and passes site 4 halfway; sites 2 and 3 are far off it.
+    assert (1, 1) in got and (2, 1) in got and (2, 4) in got
+    assert (2, 2) not in got and (2, 3) not in got and (1, 2) not in got
