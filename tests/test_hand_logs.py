@@ -221,3 +221,38 @@ def test_log_ingest_replaces_only_the_same_files(spark, scratch_dir):
     stored = spark.read.parquet(seg_out)
     assert stored.count() == 16 + 3
     assert spark.read.parquet(bad_out).count() == second.count() - 3
+
+
+def test_cli_stages_chain_through_text_files(scratch_dir):
+    import subprocess
+    import sys
+
+    logs = os.path.join(scratch_dir, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.segments"), "w") as fh:
+        fh.write(SEGMENT_LOG)
+    trips, total, over_time, daily = (os.path.join(scratch_dir, k) for k in ("trips", "total", "over_time", "daily"))
+    for args in (
+        ["reconstruct", logs, trips],
+        ["total-revenue", trips, total],
+        ["revenue-over-time", trips, over_time],
+        ["daily-revenue", trips, daily],
+    ):
+        run = subprocess.run(
+            [sys.executable, "-m", "cabtrail.plans.cli", "--master", "local[2]", *args],
+            capture_output=True, text=True, timeout=600,
+        )
+        assert run.returncode == 0, run.stderr[-2000:]
+
+    def lines(path):
+        out = []
+        for f in sorted(glob.glob(os.path.join(path, "part-*"))):
+            with open(f) as fh:
+                out.extend(fh.read().splitlines())
+        return out
+
+    assert float(lines(total)[0]) == pytest.approx(120.752067, abs=1e-5) and lines(total)[1] == "7"
+    assert len(lines(over_time)) == 6
+    days = [line.split("\t") for line in lines(daily)]
+    assert [d[0] for d in days] == ["2010-03-01", "2010-03-02", "2010-03-03"]
+    assert [int(d[2]) for d in days] == [3, 2, 1]
