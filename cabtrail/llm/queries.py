@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.llm import bpe, packing
+from cabtrail.llm.labels import fold
 from cabtrail.llm.near_duplicates import near_duplicate_components
+from cabtrail.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents at least 75 % alike in five-word shingles; one row each, with the group's least id."""
     return near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document for toxicity with a model that never sees the held-out third of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = fit_toxicity(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )

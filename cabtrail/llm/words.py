@@ -21,6 +21,7 @@ class Words(NamedTuple):
     hashes: np.ndarray  # 64-bit hash of each lower-cased word, the same on every machine
     text: np.ndarray  # index of the text that holds the word
     start: np.ndarray  # first byte of the word in ``buffer``
+    length: np.ndarray  # bytes in the word
     buffer: np.ndarray  # the lower-cased texts as UTF-8, each followed by a newline
     bounds: np.ndarray  # where each text starts in ``buffer``, and the buffer's end
 
@@ -69,4 +70,13 @@ def split_words(texts: list[str | None], separators: bytes = BLANKS) -> Words:
         at = place + np.repeat(start[first:last], lengths)
         hashes[first:last] = np.add.reduceat(values[buffer[at]] * powers[place], own)
         first = last
-    return Words(mixed(hashes), np.searchsorted(bounds, start, side="right") - 1, start, buffer, bounds)
+    return Words(mixed(hashes), np.searchsorted(bounds, start, side="right") - 1, start, end - start, buffer, bounds)
+
+
+def prefix_hashes(words: Words, size: int) -> np.ndarray:
+    """Hash of each word's first ``size`` bytes; a shorter word counts as a whole."""
+    values, total = _byte_values(), np.zeros(len(words.start), dtype=np.uint64)
+    for k in range(size):
+        at = np.minimum(words.start + k, len(words.buffer) - 1)
+        total = mixed(total + values[words.buffer[at]] * (words.length > k))
+    return total
