@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.llm import bpe, packing
+from cabtrail.llm.fingerprints import fingerprint_documents
+from cabtrail.llm.html_text import extract_main_text
 from cabtrail.llm.labels import fold
 from cabtrail.llm.near_duplicates import near_duplicate_components
+from cabtrail.llm.quality_crf import fit_quality, score_quality
 from cabtrail.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -59,3 +62,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document for quality with a model that never sees the held-out fifth of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold("doc_id", 5) == 0
+    model = fit_quality(docs, labels.where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("bad_lines").alias("n_bad_lines"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints every document and an edited copy, and compares both and the next document."""
+    return fingerprint_documents(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracts the article of every web page; one row each, with its length in code points."""
+    pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
