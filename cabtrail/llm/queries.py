@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.llm import bpe, packing
@@ -13,6 +13,8 @@ from cabtrail.llm.html_text import extract_main_text
 from cabtrail.llm.labels import fold
 from cabtrail.llm.near_duplicates import near_duplicate_components
 from cabtrail.llm.quality_crf import fit_quality, score_quality
+from cabtrail.llm.quality_rules import judge_quality
+from cabtrail.llm.secret_scan import KINDS, scan_secrets
 from cabtrail.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -87,3 +89,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extracts the article of every web page; one row each, with its length in code points."""
     pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judges every document by fixed limits and by rules whose accuracy is learnt from their votes."""
+    return judge_quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds credentials in every document; one row each, with counts by kind and all spans."""
+    found = scan_secrets(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    names = F.array(*map(F.lit, KINDS))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ","
+    )
+
+    def count(kind: str) -> Column:
+        found_here = F.filter("secrets", lambda s: s.kind == KINDS.index(kind))
+        return F.size(found_here).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s.kind < KINDS.index("entropy"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
