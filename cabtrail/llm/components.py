@@ -45,3 +45,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
     )
+
+
+def deal_families(members: DataFrame, most: int) -> DataFrame:
+    """Columns ``id`` and ``block``: who is compared with whom, from (``id``, ``size``, ``component``).
+
+    A family whose sizes add up to ``most`` or less is one block.  A larger one
+    is cut into parts, and every two parts form a block, so that any two
+    members meet in at least one task of bounded size.
+    """
+    parts = members.groupBy("component").agg(F.ceil(F.sum("size") * 2 / most).cast("int").alias("parts"))
+    parts = parts.withColumn("parts", F.when(F.col("parts") > 2, F.col("parts")).otherwise(1))
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (k != own) | (F.col("parts") == 1))
+    pair = F.transform(others, lambda k: F.concat_ws(":", "component", F.least(k, own), F.greatest(k, own)))
+    return members.join(parts, "component").select("id", F.explode(pair).alias("block"))

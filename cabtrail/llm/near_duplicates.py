@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.llm.arrow import quoted, small_batches
-from cabtrail.llm.components import connected_components, stored
+from cabtrail.llm.components import connected_components, deal_families, stored
 from cabtrail.llm.shingles import circulant_minhash, shingle_sets
 from cabtrail.llm.words import mixed
 
@@ -130,16 +130,8 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     candidates = banded.join(shared.select("band", "a"), "band").select("a", F.col("id").alias("b"))
     families = connected_components(candidates)
 
-    members = first.select("id", "n_shingles").join(families.withColumnRenamed("node", "id"), "id")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1)),
-        lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")),
-    )
-    dealt = members.join(blocks, "component").select("id", "component", F.explode(others).alias("pair"))
-    dealt = dealt.select("id", F.struct("component", "pair.low", "pair.high").alias("block"))
-    dealt = dealt.select("id", F.concat_ws(":", "block.component", "block.low", "block.high").alias("block"))
+    members = first.select("id", F.col("n_shingles").alias("size")).join(families.withColumnRenamed("node", "id"), "id")
+    dealt = deal_families(members, BLOCK_SHINGLES)
     compared = dealt.join(source, "id").select("block", "id", "body").repartition("block").sortWithinPartitions("block", "id")
     links = compared.mapInArrow(_verified_links, "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "first_id")

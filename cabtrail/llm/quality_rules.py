@@ -84,7 +84,7 @@ def rule_votes() -> dict[str, Column]:
     chars = F.greatest(F.col("word_chars"), F.lit(1))
     faults = {
         "symbols": F.col("n_symbols") > 0.2 * n,
-        "repeats": F.col("n_repeat_words") > 0.1 * n,
+        "repeats": F.col("n_repeat_words") > 0.2 * n,
         "capitals": F.col("n_capitals") > 0.3 * chars,
         "shouting": F.col("n_exclamations") > 0.2 * n,
         "variety": (n < 500) & (F.col("n_distinct") < 0.55 * n),

@@ -11,24 +11,26 @@ from cabtrail.llm import bpe, packing
 from cabtrail.llm.fingerprints import fingerprint_documents
 from cabtrail.llm.html_text import extract_main_text
 from cabtrail.llm.labels import fold
+from cabtrail.llm.line_dedup import deduplicate_lines
 from cabtrail.llm.near_duplicates import near_duplicate_components
 from cabtrail.llm.quality_crf import fit_quality, score_quality
 from cabtrail.llm.quality_rules import judge_quality
 from cabtrail.llm.secret_scan import KINDS, scan_secrets
-from cabtrail.llm.toxicity import fit_toxicity, score_toxicity
+from cabtrail.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(path: str | None = None) -> str:
+def default_tokenizer(path: str | None = None) -> str:
+    """The tokenizer file at ``path``, or the byte-level one in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.read_tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of at most 1,024 tokens; one row per piece, with a checksum of its ids."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), default_tokenizer())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -37,8 +39,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; one row each, with digests of its ids and of the decoded text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, _tokenizer()).drop("text")
-    decoded = bpe.decode_ids(encoded, _tokenizer())
+    encoded = bpe.encode_texts(docs, default_tokenizer()).drop("text")
+    decoded = bpe.decode_ids(encoded, default_tokenizer())
     return decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
@@ -57,11 +59,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = fold("doc_id", 3) == 1
     model = fit_toxicity(docs, labels.where(~held_out))
-    return score_toxicity(docs, model).select(
+    return score_toxicity(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
         "doc_id",
         held_out.alias("held_out"),
-        "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
 
@@ -112,3 +114,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("secrets", lambda s: s.kind < KINDS.index("entropy"))
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes lines that nearly repeat an earlier document's; one row per document with its remaining text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return deduplicate_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))

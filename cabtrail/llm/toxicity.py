@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabtrail.llm.arrow import quoted, small_batches
 from cabtrail.llm.components import stored
@@ -33,9 +34,16 @@ LEAST_NEW_SHARE = 0.002
 # What a word without evidence takes off a passage's score.
 PLAIN_WORD = -0.1
 SAMPLE_PER_CLASS = 10_000
+# Score from which a text counts as toxic.
+TOXIC_FROM = 0.7
 MOST_TERMS = 50_000
 
 
+_PASSAGE = T.StructType(
+    [T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("score", T.DoubleType())]
+)
+
+
 class ToxicityModel(NamedTuple):
     terms: np.ndarray  # sorted hashes of toxic words and word beginnings
     log_odds: np.ndarray
@@ -206,20 +214,28 @@ def fit_toxicity(
     return ToxicityModel(terms, log_odds, _decay(value, n / n.sum()), min(max(share, 0.001), 0.999))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text: ``doc_id``, ``score`` from 0 to 1 and its toxic ``passages``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Adds ``toxicity`` from 0 to 1 and the toxic ``passages`` to the columns ``keep``, by default all.
 
     Passages are ``(start, end, score)`` in code points, end exclusive.  Texts
     without evidence, empty and null ones among them, get a score below the
-    share of toxic documents.
+    share of toxic documents.  Columns already named like the new ones are
+    replaced.
     """
-    source = docs.select(F.col(quoted(doc_id)), F.col(quoted(text)).cast("string"))
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("toxicity", "passages")]
+    schema = T.StructType(
+        [
+            *docs.select(*map(quoted, kept)).schema.fields,
+            T.StructField("toxicity", T.DoubleType()),
+            T.StructField("passages", T.ArrayType(_PASSAGE)),
+        ]
+    )
     passage = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
     odds = model.toxic_share / (1 - model.toxic_share)
 
     def run(batches):
         for batch in small_batches(batches):
-            words = split_words(batch.column(1).to_pylist(), NON_LETTERS)
+            words = split_words(batch.column(text).to_pylist(), NON_LETTERS)
             scores = word_scores(words, model.terms, model.log_odds)
             bounds = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
             chance = np.ones(batch.num_rows)
@@ -238,12 +254,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id"
                     passages[i].append({"start": before, "end": before + inside, "score": score})
             # A text without evidence is less likely toxic than any text; 20 to 1 is a cautious figure.
             likelihood = np.where(chance < 1, 1 / chance, 0.05)
+            score = pa.array(odds * likelihood / (1 + odds * likelihood))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(odds * likelihood / (1 + odds * likelihood)), pa.array(passages, pa.list_(passage))],
-                names=[doc_id, "score", "passages"],
+                [*(batch.column(c) for c in kept), score, pa.array(passages, pa.list_(passage))],
+                names=[*kept, "toxicity", "passages"],
             )
 
-    kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(
-        run, f"{quoted(doc_id)} {kind}, score double, passages array<struct<start:long,end:long,score:double>>"
-    )
+    return docs.mapInArrow(run, schema)
