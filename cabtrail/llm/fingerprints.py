@@ -71,9 +71,9 @@ def with_next_document(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """
     number = F.coalesce(F.col(quoted(doc_id)).cast("long"), F.lit(-(1 << 63)))
     source = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).cast("string").alias("body"), number.alias("number"))
-    ranges = 2 * source.rdd.getNumPartitions()
+    ranges = max(2, 2 * source.rdd.getNumPartitions())
     place = source.select("number", F.col("number").cast("double").alias("place"))
-    cuts = place.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    cuts = place.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.2 / ranges) or [0.0]
     cuts = [-float("inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=cuts, inputCol="place", outputCol="range").transform
     tops = ranged(place).groupBy("range").agg(F.max("number").alias("top")).orderBy("range").collect()

@@ -30,6 +30,7 @@ WINDOW = 1024
 END_OF_DOCUMENT = 0
 # Tokens of tails that a task holds before it packs them.
 _HELD_TOKENS = 8_000_000
+_SOLVER_STEPS = 1500
 _PIECE = pa.schema(
     [
         ("start", pa.int64()),
@@ -67,8 +68,8 @@ def solve_repeats(histogram: np.ndarray, window: int = WINDOW) -> list[tuple[tup
     """How often to use each combination of lengths, from ``histogram[length]`` tails.
 
     Non-negative least squares by greedy coordinate descent: the combination
-    with the steepest gradient takes its exact step, until no step would add a
-    whole sequence.  The returned counts are whole and never ask for more
+    that gains most takes its exact step, up or down, until no step would
+    change half a sequence.  The returned counts are whole and never ask for more
     tails than there are.
     """
     combinations = _combinations(window)
@@ -77,22 +78,21 @@ def solve_repeats(histogram: np.ndarray, window: int = WINDOW) -> list[tuple[tup
     # The squared length of each combination's column: the squares of how often it uses each length.
     a, b, c = combinations.T
     weight = 2.0 + (a > 0) + 2 * ((a == b) & (a > 0)) + 2 * (b == c) + 2 * (a == c)
-    found: dict[int, float] = {}
-    for _ in range(4 * window):
-        step = (missing[a] + missing[b] + missing[c]) / weight
-        best = int(step.argmax())
-        if step[best] < 0.5:
+    repeats = np.zeros(len(combinations))
+    for _ in range(_SOLVER_STEPS):
+        step = np.maximum((missing[a] + missing[b] + missing[c]) / weight, -repeats)
+        best = int((step * step * weight).argmax())
+        if abs(step[best]) < 0.5:
             break
-        found[best] = found.get(best, 0.0) + step[best]
-        used = combinations[best][combinations[best] > 0]
-        np.subtract.at(missing, used, step[best])
+        repeats[best] += step[best]
+        np.subtract.at(missing, combinations[best][combinations[best] > 0], step[best])
     left, plan = histogram.copy(), []
-    for best in sorted(found, key=found.__getitem__, reverse=True):
+    for best in np.argsort(-repeats)[: np.count_nonzero(repeats >= 1)].tolist():
         lengths, counts = np.unique(combinations[best][combinations[best] > 0], return_counts=True)
-        repeats = min(int(found[best]), int((left[lengths] // counts).min()))
-        if repeats:
-            left[lengths] -= repeats * counts
-            plan.append((tuple(np.repeat(lengths, counts).tolist()), repeats))
+        times = min(int(repeats[best]), int((left[lengths] // counts).min()))
+        if times:
+            left[lengths] -= times * counts
+            plan.append((tuple(np.repeat(lengths, counts).tolist()), times))
     return plan
 
 
