@@ -97,7 +97,7 @@ def trip_reconstruction_job(lines: DataFrame, trips_out: str, **options) -> Data
 
 def stored_trips(spark: SparkSession, trips_path: str) -> DataFrame:
     """Reads stored ten-field trip files back; hidden and temporary files are skipped."""
-    return read_stored_trips(read_text_lines(spark, trips_path))
+    return read_stored_trips(read_text_lines(spark, trips_path), listed_files=True)
 
 
 def airport_total_revenue_job(trips: DataFrame, total_out: str) -> DataFrame:

@@ -63,7 +63,7 @@ def write_trips(trips: DataFrame, path: str, format: str = "text") -> None:
 def read_trips(spark: SparkSession, path: str, format: str = "text") -> DataFrame:
     """Reloads stored trips, keeping their flags and recomputing ``distance_km`` from the endpoints."""
     if format == "text":
-        return read_stored_trips(read_text_lines(spark, path))
+        return read_stored_trips(read_text_lines(spark, path), listed_files=True)
     if format == "parquet":
         return spark.read.parquet(path)
     raise ValueError("format must be 'text' or 'parquet'")

@@ -70,6 +70,12 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_stored_trips(lines: DataFrame) -> DataFrame:
-    """Valid trips of visible files; hidden or temporary files and bad lines are skipped."""
-    return parse_trip_lines(lines).filter(F.col("is_valid") & ~F.col("is_hidden")).select(*TRIP_LINE_COLUMNS)
+def read_stored_trips(lines: DataFrame, listed_files: bool = False) -> DataFrame:
+    """Valid trips of visible files; hidden or temporary files and bad lines are skipped.
+
+    Lines read from real files (``listed_files``) are all of visible files:
+    Spark's listing has left out the hidden ones below the input folder, and
+    the folder itself may lie below one whose name starts with ``_`` or ``.``.
+    """
+    visible = F.lit(True) if listed_files else ~F.col("is_hidden")
+    return parse_trip_lines(lines).filter(F.col("is_valid") & visible).select(*TRIP_LINE_COLUMNS)

@@ -40,6 +40,7 @@ from cabtrail.operators.summarize import TRIP_COLUMNS, summarize_trips
 from cabtrail.sources.feed import FEED_COLUMNS, good_delivery
 
 DEFAULT_BUCKETS = 64
+_SWAPPING = "_SWAPPING"
 
 
 def bucket_of(col: str = "taxi_id", buckets: int = DEFAULT_BUCKETS) -> F.Column:
@@ -64,17 +65,31 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 class PartitionedTable:
-    """A Parquet table at ``path`` partitioned by ``partition_cols``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[T.StructField]):
+    """A Parquet table at ``path`` partitioned by ``partition_cols``.
+
+    ``present`` names a column that every row has.  A staged row without it
+    only marks its partition for replacement, so that a partition can become
+    empty; readers never see such rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_cols: list[T.StructField],
+        present: str | None = None,
+    ):
         self.spark = spark
+        self.present = present
         self.path = path.rstrip("/")
         self.partition_cols = [f.name for f in partition_cols]
         self.schema = T.StructType(list(schema.fields) + list(partition_cols))
 
     def read(self) -> DataFrame:
         if _exists(self.spark, self.path):
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+            return rows.filter(F.col(self.present).isNotNull()) if self.present else rows
         return self.spark.createDataFrame([], self.schema)
 
     def stage(self, rows: DataFrame) -> str:
@@ -85,11 +100,27 @@ class PartitionedTable:
 
     def swap(self, staging: str) -> None:
         """Replaces every partition present in a staged folder, then removes the folder."""
+        self._swap_in(staging)
+        _remove_own(self.spark, staging)
+
+    def _swap_in(self, staging: str) -> None:
+        """Overwrites the staged partitions; a flag file tells a later run of a swap that was stopped."""
+        flag, fs = _filesystem(self.spark, f"{staging}/{_SWAPPING}")
+        fs.create(flag, True).close()
         staged = self.spark.read.schema(self.schema).parquet(staging)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *self.partition_cols
         ).parquet(self.path)
-        _remove_own(self.spark, staging)
+        fs.delete(flag, False)
+
+    def finish_stopped_swaps(self) -> None:
+        """Repeats every swap that an earlier run began and did not end, from its staged copy."""
+        root, fs = _filesystem(self.spark, f"{self.path}_staging")
+        if not fs.exists(root):
+            return
+        for folder in [status.getPath().toString() for status in fs.listStatus(root)]:
+            if _exists(self.spark, f"{folder}/{_SWAPPING}"):
+                self._swap_in(folder)
 
     def replace(self, rows: DataFrame) -> None:
         self.swap(self.stage(rows))
@@ -151,13 +182,15 @@ class FleetStore:
             T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("trip_no", T.LongType())]),
             [_BUCKET, T.StructField("service_date", T.DateType())],
         )
-        self.trips = PartitionedTable(spark, f"{self.root}/trips", TRIP_SCHEMA, [_BUCKET, T.StructField("start_date", T.DateType())])
+        self.trips = PartitionedTable(spark, f"{self.root}/trips", TRIP_SCHEMA, [_BUCKET, T.StructField("start_date", T.DateType())], "trip_no")
         self.daily = PartitionedTable(
             spark,
             f"{self.root}/daily",
             T.StructType([T.StructField("revenue", T.DoubleType()), T.StructField("trip_count", T.LongType())]),
             [T.StructField("service_date", T.DateType())],
         )
+        for stored in (self.segments, self.trips, self.daily):
+            stored.finish_stopped_swaps()
 
     # -- merge ---------------------------------------------------------------
 
@@ -281,7 +314,14 @@ class FleetStore:
         kept = trips_in_buckets.join(trip_parts, on=["bucket", "start_date"], how="left_semi").join(
             stale.select("taxi_id", "trip_no"), on=["taxi_id", "trip_no"], how="left_anti"
         )
-        trips_staged = self.trips.stage(kept.unionByName(new_trips.select(*self.trips.schema.names)))
+        # One empty row per touched partition, so that those left without trips are replaced too.
+        marks = trip_parts.select(
+            *[
+                F.col(f.name) if f.name in self.trips.partition_cols else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.trips.schema.fields
+            ]
+        )
+        trips_staged = self.trips.stage(kept.unionByName(new_trips.select(*self.trips.schema.names)).unionByName(marks))
 
         # Segment labels of the restitched tails.
         labels = labelled.select("segment_id", F.col("trip_no").alias("_new"))
@@ -294,11 +334,11 @@ class FleetStore:
         )
         segments_staged = self.segments.stage(relabelled)
         days = [r["start_date"] for r in trip_parts.select("start_date").distinct().collect()]
-        # Trips first: if a stop comes between the swaps, the segments still
-        # lack labels and the rerun restitches the same tails.
+        # Segment labels last: if a stop comes before them, the segments still
+        # lack labels, and the rerun restitches the same tails and their days.
         self.trips.swap(trips_staged)
-        self.segments.swap(segments_staged)
         self._upsert_daily(days)
+        self.segments.swap(segments_staged)
         if not self.spark.sparkContext.getCheckpointDir():
             cuts.unpersist()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from cabtrail.plans import reports
 from cabtrail.plans.tables import table
 from cabtrail.sources.feed import FEED_COLUMNS, clean_feed
+from cabtrail.sources.files import read_trips, write_trips
 from cabtrail.streaming.feed_streams import replay_feed
 from cabtrail.streaming.store import FleetStore
 from tests.support import assert_same_rows, scale_dir
@@ -74,3 +76,53 @@ def test_stream_restart_adds_no_repeats(spark, scratch_dir):
     n = first.count()
     again = feed_streams._append_to_files(spark, transforms.unique_segments(feed_streams._feed_stream(spark, folder)), root)
     assert again.count() == n == again.select("segment_id").distinct().count()
+
+
+RIDE_SCHEMA = (
+    "segment_id long, taxi_id int, start_ts timestamp_ntz, start_lat double, start_lon double, start_status string, "
+    "end_ts timestamp_ntz, end_lat double, end_lon double, end_status string, received_at timestamp_ntz"
+)
+
+
+def _ride_over_midnight(spark):
+    """A ride in three segments over midnight, made up for the test: its outer segments and the middle one."""
+    times = [dt.datetime(2010, 3, 1, 23, 50) + dt.timedelta(minutes=8 * k) for k in range(4)]
+    lats = [37.60, 37.61, 37.62, 37.63]
+    rows = [
+        (k, 7, times[k], lats[k], -122.379, "M", times[k + 1], lats[k + 1], -122.379, "M", times[k + 1]) for k in range(3)
+    ]
+    return spark.createDataFrame([rows[0], rows[2]], RIDE_SCHEMA), spark.createDataFrame([rows[1]], RIDE_SCHEMA)
+
+
+def test_late_segment_that_joins_two_trips_leaves_one(spark, scratch_dir):
+    outer, middle = _ride_over_midnight(spark)
+    store = FleetStore(spark, os.path.join(scratch_dir, "store"), buckets=2)
+    store.apply(outer)
+    assert store.current_trips().count() == 2
+    # The trip that began after midnight ceases to exist, and its day has no trips left.
+    store.apply(middle)
+    whole = FleetStore(spark, os.path.join(scratch_dir, "whole"), buckets=2)
+    whole.apply(outer.unionByName(middle))
+    assert store.current_trips().count() == whole.current_trips().count() == 1
+    assert_same_rows([tuple(r) for r in store.current_daily().collect()], [tuple(r) for r in whole.current_daily().collect()])
+
+
+def test_stopped_swap_is_finished_by_the_next_run(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    outer, middle = _ride_over_midnight(spark)
+    store = FleetStore(spark, root, buckets=2)
+    store.apply(outer.unionByName(middle))
+    want = [tuple(r) for r in store.current_trips().collect()]
+    staged = store.trips.stage(store.trips.read())
+    open(os.path.join(staged, "_SWAPPING"), "w").close()
+    # The stop comes after the old partition went and before the new one is in place.
+    lost = next(os.path.join(d, f) for d, _, files in os.walk(f"{root}/trips") for f in files if f.endswith(".parquet"))
+    os.truncate(lost, 0)
+    assert_same_rows([tuple(r) for r in FleetStore(spark, root, buckets=2).current_trips().collect()], want)
+
+
+def test_stored_trips_below_hidden_folders_are_read(spark, scratch_dir):
+    trips = reports.summarize_trips(spark, scale_dir("sf0.001")).filter("is_full").limit(20)
+    path = os.path.join(scratch_dir, "_jobs", ".staging", "trips")
+    write_trips(trips, path)
+    assert read_trips(spark, path).count() == 20
