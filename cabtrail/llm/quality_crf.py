@@ -89,6 +89,14 @@ def line_features(texts: list[str | None]) -> Lines:
     return Lines(features, length, first)
 
 
+def sample_features(texts: list[str | None], at_once: int = 256) -> Lines:
+    """``line_features`` of many texts, some at a time, so that only the features stay in memory."""
+    parts = [line_features(texts[i : i + at_once]) for i in range(0, max(len(texts), 1), at_once)]
+    sizes = np.concatenate([np.diff(part.first) for part in parts])
+    first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return Lines(np.concatenate([p.features for p in parts]), np.concatenate([p.length for p in parts]), first)
+
+
 def marginals(emission: np.ndarray, first: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chance that each line is good, and the expected number of each label pair.
 
@@ -183,7 +191,7 @@ def fit_quality(
     sample = labelled_sample(docs, labels, label, per_class, doc_id, text).select("id", "body", "label").toPandas()
     sample = sample.sort_values("id", kind="stable")
     share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    return train(line_features(sample.body.tolist()), sample.label.to_numpy(int), 0.5 if share is None else share)
+    return train(sample_features(sample.body.tolist()), sample.label.to_numpy(int), 0.5 if share is None else share)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
