@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cabtrail.session import scratch_path
@@ -21,30 +21,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Maps every ``node`` of the edges ``(a, b)`` to ``component``, the least node it can reach.
 
-    Alternates two star steps until nothing changes: each node points its
-    larger neighbours, then its smaller ones, at the least neighbour.  The
-    number of rounds grows with the logarithm of the longest path.  Edges with
-    a null end and loops are ignored; nodes without an edge do not appear.
+    Each link points from a node to a smaller one.  A round moves every link on
+    to the least node that its target points at, then ties all targets of a
+    node to the least of them, until nothing changes.  The number of rounds
+    grows with the logarithm of the longest path.  Edges with a null end and
+    loops are ignored; nodes without an edge do not appear.
     """
-    links = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"
-    )
 
-    def mark() -> tuple:
-        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def kept(rows: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")
+        return stored(rows.distinct().observe(seen, F.count(F.lit(1)).alias("n"), digest), "edges"), seen.get
 
-    before = mark()
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = stored(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
-        now = mark()
-        if now == before:
-            break
+    links, now = kept(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    before = None
+    while now != before:
         before = now
+        least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("next"))
+        moved = links.join(least, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+        tied = moved.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+        links, now = kept(tied.selectExpr("inline(array(struct(a, least AS b), struct(b AS a, least AS b)))").where("a <> b"))
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
