@@ -40,26 +40,6 @@ from cabtrail.session import checkpoint_root
 POINT = ["taxi_id", "is_full", "lat", "lon"]
 
 
-def with_line_key(segments: DataFrame, key: str = "segment_key") -> DataFrame:
-    """Adds a unique, repeatable long key to rows identified by ``(file_name, line_no)``.
-
-    Distinct file names are sorted (a distributed range sort) and numbered by
-    ``zipWithIndex``, which counts rows per partition and offsets each
-    partition, so no task sees every file.  The key is
-    ``file_number * 2^32 + line_no``.
-    """
-    spark = segments.sparkSession
-    files = segments.select("file_name").distinct().orderBy("file_name")
-    numbered = spark.createDataFrame(
-        files.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1])), "file_name string, _file_no bigint"
-    )
-    return (
-        segments.join(numbered, on="file_name", how="left")
-        .withColumn(key, F.col("_file_no") * F.lit(1 << 32) + F.col("line_no"))
-        .drop("_file_no")
-    )
-
-
 def _incidence(segments: DataFrame, key: str) -> DataFrame:
     """(point, segment) rows for points that are both some segment's end and some segment's start."""
     ends = segments.select(

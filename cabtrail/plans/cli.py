@@ -8,7 +8,8 @@
     python -m cabtrail.plans.cli distances ENDPOINT_FILES OUT
 
 Inputs are text files or folders of them; with ``--lines-table`` an input is a
-Parquet table of ``file_name, line_no, line`` instead.  Outputs replace earlier
+Parquet table of ``file_name, line_no, line`` instead.  ``airport-revenue`` also
+takes the rules for joining pieces, proximity, GPS errors and fares as options.  Outputs replace earlier
 output.  Stages run in order; the first failure prints the error and exits
 with status 1.
 """
@@ -19,7 +20,7 @@ import argparse
 import sys
 
 from cabtrail.plans import jobs
-from cabtrail.session import build_session
+from cabtrail.session import CHECKPOINT_CONF, build_session
 from cabtrail.sources.segment_log import read_text_lines
 from cabtrail.sources.stored_trips import read_stored_trips
 
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cabtrail")
     parser.add_argument("--lines-table", action="store_true", help="inputs are Parquet line tables")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, which endpoint matching needs")
     sub = parser.add_subparsers(dest="job", required=True)
     for name, args in {
         "airport-revenue": ["segments", "trips_out", "total_out", "over_time_out"],
@@ -44,12 +46,25 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         for a in args:
             p.add_argument(a)
+    rules = sub.choices["airport-revenue"]
+    rules.add_argument("--stitcher", choices=jobs.STITCHERS, default="time", help="join pieces in time order or by equal endpoints")
+    rules.add_argument("--geometry", choices=("line", "segment"), default="line")
+    rules.add_argument("--too-fast-rule", choices=("all", "any"), default="all")
+    rules.add_argument("--distance", choices=("displacement", "path"), default="displacement")
     opts = parser.parse_args(argv)
-    spark = build_session(opts.master)
+    spark = build_session(opts.master, **({CHECKPOINT_CONF: opts.checkpoint_dir} if opts.checkpoint_dir else {}))
     try:
         if opts.job == "airport-revenue":
             jobs.airport_revenue_report(
-                spark, _lines(spark, opts.segments, opts.lines_table), opts.trips_out, opts.total_out, opts.over_time_out
+                spark,
+                _lines(spark, opts.segments, opts.lines_table),
+                opts.trips_out,
+                opts.total_out,
+                opts.over_time_out,
+                stitcher=opts.stitcher,
+                geometry=opts.geometry,
+                too_fast_rule=opts.too_fast_rule,
+                distance=opts.distance,
             )
         elif opts.job == "reconstruct":
             jobs.trip_reconstruction_job(_lines(spark, opts.segments, opts.lines_table), opts.trips_out)

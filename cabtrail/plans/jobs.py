@@ -10,12 +10,13 @@ tables, which also cuts the lineage a lost executor would have to replay.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators.chain import chain_trips, with_line_key
+from cabtrail.operators.chain import chain_trips
 from cabtrail.operators.chunking import plan_slices
 from cabtrail.operators.distribution import distance_distribution
 from cabtrail.operators.audit import segment_log_file_report
@@ -32,6 +33,7 @@ from cabtrail.operators.stitch import label_trips
 from cabtrail.operators.summarize import summarize_trips
 from cabtrail.functions.geo import segment_distance_km
 from cabtrail.functions.times import service_date
+from cabtrail.session import checkpoint_root
 from cabtrail.sources.endpoints import read_trip_endpoints
 from cabtrail.sources.feed import clean_feed, quarantined_deliveries
 from cabtrail.sources.segment_log import parse_segment_lines, read_segments, read_text_lines
@@ -143,7 +145,9 @@ def rebuild_occupied_trips(
     if stitcher == "time":
         trips = reconstruct_trips(lines, geometry=geometry, too_fast_rule=too_fast_rule)
     else:
-        segments = with_line_key(line_segments(lines, geometry=geometry))
+        # The checkpoint parses the logs once and fixes the keys for all later steps.
+        checkpoint_root(lines.sparkSession)
+        segments = line_segments(lines, geometry=geometry).withColumn("segment_key", F.monotonically_increasing_id()).checkpoint()
         trips = chain_trips(segments, key="segment_key", order=LINE_ORDER, too_fast_rule=too_fast_rule)
     return occupied_trips(trips)
 
@@ -218,30 +222,41 @@ def segment_log_ingest(lines: DataFrame, segments_out: str, quarantine_out: str)
     """Lands raw logs as a typed segment table partitioned by start date, plus a quarantine.
 
     Each run writes under its own ``ingest_batch`` partition, named after the
-    set of files it read, with dynamic partition overwrite: rerunning the
-    same files replaces their earlier rows and leaves other runs' rows alone.
-    One parse feeds both outputs (persisted between the two writes); returns
-    the per-file line accounting.
+    set of files it read, so rerunning the same files replaces their rows.  A
+    file that comes again in another set has newer rows there, and
+    :func:`ingested_lines` reads only the newest of each file.  One parse feeds
+    both outputs (persisted between the two writes); returns the per-file line
+    accounting.
     """
     from pyspark import StorageLevel
 
     batch = F.lit(file_set_id(lines)).cast("bigint").alias("ingest_batch")
+    run = F.lit(time.time_ns()).alias("ingested_ns")
     parsed = parse_segment_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = (
             parsed.filter("is_valid")
             .drop("line", "is_valid")
             .withColumn("service_date", service_date("start_ts"))
-            .withColumn("ingest_batch", batch)
+            .withColumns({"ingested_ns": run, "ingest_batch": batch})
         )
         write_typed(valid, segments_out, partition_by=["ingest_batch", "service_date"], dynamic=True)
-        rejected = parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "line", batch)
+        rejected = parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "line", run, batch)
         write_typed(rejected, quarantine_out, partition_by=["ingest_batch"], dynamic=True)
     finally:
         parsed.unpersist()
     return segment_log_file_report(lines)
 
 
+def ingested_lines(spark: SparkSession, segments_out: str, quarantine_out: str) -> tuple[DataFrame, DataFrame]:
+    """Segments and rejected lines of all ingested logs, each file as its latest ingest left it."""
+    tables = [spark.read.parquet(path) for path in (segments_out, quarantine_out)]
+    runs = tables[0].select("file_name", "ingested_ns").unionByName(tables[1].select("file_name", "ingested_ns"))
+    latest = runs.groupBy("file_name").agg(F.max("ingested_ns").alias("ingested_ns"))
+    segments, rejected = (t.join(latest, ["file_name", "ingested_ns"], "left_semi") for t in tables)
+    return segments, rejected
+
+
 def segment_feed_ingest(feed: DataFrame, clean_out: str, quarantine_out: str) -> DataFrame:
     """Lands the feed as a clean table (one row per segment) partitioned by service date."""
     clean = clean_feed(feed)

@@ -62,11 +62,6 @@ def total_airport_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.total_revenue(P.feed_airport_trips(spark, folder))
 
 
-def fares_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Service date and fare of each moving airport trip."""
-    return revenue.fares_by_date(P.feed_moving_airport_trips(spark, folder))
-
-
 def daily_airport_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and trips per service day of moving airport trips."""
     return revenue.daily_revenue(P.feed_moving_airport_trips(spark, folder))
@@ -194,11 +189,6 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return activity.late_arrival_report(table(spark, folder, "gps_segments"))
 
 
-def segment_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed deliveries that cannot form a segment, with the reason."""
-    return quarantined_deliveries(table(spark, folder, "gps_segments"))
-
-
 def midnight_crossing_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, occupied trips ending on a later date."""
     return activity.midnight_crossing_trips(P.feed_occupied_trips(spark, folder))

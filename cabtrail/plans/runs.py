@@ -11,27 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators.audit import stored_trip_file_audit as _file_audit
+from cabtrail.operators import revenue
 from cabtrail.plans import jobs
+from cabtrail.plans.pipelines import feed_moving_airport_trips
 from cabtrail.plans.tables import table
 from cabtrail.session import scratch_path
 from cabtrail.sources.endpoints import read_trip_endpoints as _endpoints
+from cabtrail.sources.feed import quarantined_deliveries
 from cabtrail.sources.segment_log import malformed_segment_lines as _malformed
 from cabtrail.sources.segment_log import read_segments as _segments
 from cabtrail.sources.stored_trips import read_stored_trips as _stored
+from cabtrail.sources.writers import in_date_order, write_typed
 
 
 def _out(spark: SparkSession, job: str) -> str:
     return scratch_path(spark, "runs", job)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_typed(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Typed segments of the valid segment log lines."""
     return _segments(table(spark, folder, "segment_lines"))
 
 
 def malformed_segment_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Segment log lines the parser rejects, unchanged."""
-    return _malformed(table(spark, folder, "segment_lines"))
+    """Segment log lines the parser rejects, unchanged, written to a quarantine table."""
+    return _written(_malformed(table(spark, folder, "segment_lines")), _out(spark, "malformed_segment_lines"))
+
+
+def segment_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed deliveries that cannot form a segment, with the reason, written to a quarantine table."""
+    return _written(quarantined_deliveries(table(spark, folder, "gps_segments")), _out(spark, "segment_feed_quarantine"))
+
+
+def fares_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Service date and fare of each moving airport trip, written with the dates of each file in order."""
+    fares = revenue.fares_by_date(feed_moving_airport_trips(spark, folder))
+    return _written(in_date_order(fares), _out(spark, "fares_by_date"))
 
 
 def read_trip_endpoints(spark: SparkSession, folder: str) -> DataFrame:

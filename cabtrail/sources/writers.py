@@ -61,16 +61,20 @@ def write_total_report(total: DataFrame, path: str) -> None:
     lines.coalesce(1).write.mode("overwrite").text(path)
 
 
-def write_dated_fares(fares: DataFrame, path: str, files: int | None = None) -> None:
-    """``yyyy-MM-dd<TAB>fare`` lines, each date's lines together and dates ascending in every file.
+def in_date_order(fares: DataFrame, files: int | None = None) -> DataFrame:
+    """Dated fares dealt out so that each written file holds a date's rows together, dates ascending.
 
     Range partitioning on ``(service_date, fare)`` keeps files balanced even
     when one date dominates: a busy date may span neighbouring files, each
     still ordered by date.
     """
     n = files or fares.sparkSession.sparkContext.defaultParallelism
-    ordered = fares.repartitionByRange(n, "service_date", "fare").sortWithinPartitions("service_date", "fare")
-    ordered.select(F.concat_ws("\t", _text("service_date"), _text("fare")).alias("value")).write.mode(
+    return fares.repartitionByRange(n, "service_date", "fare").sortWithinPartitions("service_date", "fare")
+
+
+def write_dated_fares(fares: DataFrame, path: str, files: int | None = None) -> None:
+    """``yyyy-MM-dd<TAB>fare`` lines, each date's lines together and dates ascending in every file."""
+    in_date_order(fares, files).select(F.concat_ws("\t", _text("service_date"), _text("fare")).alias("value")).write.mode(
         "overwrite"
     ).text(path)
 

@@ -2,9 +2,10 @@
 
 Streams read the feed table's files with a file source, run with an
 ``availableNow`` trigger to the end of the available data, and keep their
-progress in a checkpoint under the cluster's shared checkpoint folder, so a
-restart resumes without loss or repeats.  Each function returns the final
-contents of its sink.
+progress and their sink below ``root``.  Calling a stream again with the same
+``root`` resumes it without loss or repeats; by default it starts anew in a fresh
+folder under the cluster's shared checkpoint folder.  Each function returns the
+final contents of its sink.
 """
 
 from __future__ import annotations
@@ -44,47 +45,45 @@ def _upsert_log(spark: SparkSession, stream: DataFrame, root: str, keys: list[st
     window appears once, including windows still open when the input ends.
     """
     log = f"{root}/log"
+    # An empty batch, so that the log can be read even if no file ever arrives.
+    spark.createDataFrame([], stream.schema).write.mode("overwrite").parquet(f"{log}/batch=-1")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     _run(stream.writeStream.outputMode("update").foreachBatch(append), root)
     columns = [c for c in stream.columns if c not in keys]
-    try:
-        logged = spark.read.parquet(log)
-    except Exception:  # no batch produced any row
-        return spark.createDataFrame([], stream.schema)
-    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("_row"))
+    latest = spark.read.parquet(log).groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def stream_segment_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_segment_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each segment of the streaming feed once, whatever its re-deliveries."""
-    root = scratch_path(spark, "streams", "segment_dedup")
+    root = root or scratch_path(spark, "streams", "segment_dedup")
     return _append_to_files(spark, transforms.unique_segments(_feed_stream(spark, folder)), root)
 
 
-def stream_hourly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_segment_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Hourly segment counts and distance, deliveries over two hours late left out."""
-    root = scratch_path(spark, "streams", "hourly_counts")
+    root = root or scratch_path(spark, "streams", "hourly_counts")
     return _upsert_log(spark, transforms.hourly_segment_counts(_feed_stream(spark, folder)), root, ["hour_start"])
 
 
-def stream_too_fast_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_too_fast_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One alert per segment whose speed marks a GPS error."""
-    root = scratch_path(spark, "streams", "too_fast_alerts")
+    root = root or scratch_path(spark, "streams", "too_fast_alerts")
     return _append_to_files(spark, transforms.too_fast_alerts(_feed_stream(spark, folder)), root)
 
 
-def stream_watermark_late_drop(spark: SparkSession, folder: str) -> DataFrame:
+def stream_watermark_late_drop(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ten-minute segment counts that drop deliveries behind a one-hour event-time watermark."""
-    root = scratch_path(spark, "streams", "watermark_counts")
+    root = root or scratch_path(spark, "streams", "watermark_counts")
     return _upsert_log(spark, transforms.windowed_counts(_feed_stream(spark, folder)), root, ["window_start"])
 
 
-def stream_latest_taxi_position(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_taxi_position(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Latest position and occupancy of every cab, upserted into a table by cab id."""
-    root = scratch_path(spark, "streams", "latest_position")
+    root = root or scratch_path(spark, "streams", "latest_position")
     path = f"{root}/positions"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -97,8 +96,7 @@ def stream_latest_taxi_position(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _store_stream(spark: SparkSession, folder: str, name: str) -> FleetStore:
-    root = scratch_path(spark, "streams", name)
+def _store_stream(spark: SparkSession, folder: str, root: str) -> FleetStore:
     store = FleetStore(spark, f"{root}/store")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -108,14 +106,14 @@ def _store_stream(spark: SparkSession, folder: str, name: str) -> FleetStore:
     return store
 
 
-def stream_trip_stitching(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trip_stitching(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trips stitched continuously from the feed; late segments revise the affected cabs' trips."""
-    return _store_stream(spark, folder, "trip_stitching").current_trips()
+    return _store_stream(spark, folder, root or scratch_path(spark, "streams", "trip_stitching")).current_trips()
 
 
-def stream_daily_airport_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_airport_revenue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Daily airport revenue kept current as the feed streams in."""
-    return _store_stream(spark, folder, "daily_revenue").current_daily()
+    return _store_stream(spark, folder, root or scratch_path(spark, "streams", "daily_revenue")).current_daily()
 
 
 def replay_feed(feed: DataFrame, store: FleetStore, *, batch_days: int = 7, with_trips: bool = True) -> FleetStore:

@@ -11,7 +11,7 @@ from cabtrail.operators.metrics import with_segment_metrics
 from cabtrail.sources.feed import FEED_COLUMNS, good_delivery
 
 
-def feed_source(spark, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_source(spark, path: str, schema, max_files_per_trigger: int = 1000) -> DataFrame:
     """The feed as a file stream; ``path`` may be a folder or a glob of Parquet files."""
     return (
         spark.readStream.schema(schema)
@@ -24,7 +24,8 @@ def unique_segments(stream: DataFrame) -> DataFrame:
     """Each segment once, whatever the number or lateness of its re-deliveries.
 
     Exact deduplication keeps one state entry per segment id in the state
-    store, which is partitioned by key and spills to disk with RocksDB.
+    store, which is partitioned by key.  The sessions of
+    :func:`cabtrail.session.build_session` keep it on disk with RocksDB.
     """
     return stream.dropDuplicates(["segment_id"]).select(*[c for c in FEED_COLUMNS if c != "received_at"])
 
@@ -32,17 +33,17 @@ def unique_segments(stream: DataFrame) -> DataFrame:
 def hourly_segment_counts(stream: DataFrame, max_late_h: float = 2.0) -> DataFrame:
     """Counts per event-time hour of segments delivered at most ``max_late_h`` after they started.
 
-    Deliveries later than that are ignored row by row; copies of one segment
-    arrive within the same bound, so deduplication and window state expire
-    with the watermark.
+    A segment counts if any delivery of it is timely, and later deliveries are
+    ignored row by row.  No watermark is used, so neither the order of the files
+    nor a start time in the future changes a count; the state holds one entry
+    per segment id and one per hour.
     """
     limit = int(max_late_h * 3600)
     timely = (
         stream.filter(good_delivery())
         .filter(seconds_between("start_ts", "received_at") <= F.lit(limit))
         .withColumn("_event", as_event_time("start_ts"))
-        .withWatermark("_event", f"{limit} seconds")
-        .dropDuplicatesWithinWatermark(["segment_id"])
+        .dropDuplicates(["segment_id"])
     )
     measured = with_segment_metrics(timely)
     return (
@@ -76,10 +77,10 @@ def latest_positions(stream: DataFrame) -> DataFrame:
 
 def too_fast_alerts(stream: DataFrame) -> DataFrame:
     """One alert per valid segment whose implied speed marks a GPS error."""
-    unique = stream.filter(good_delivery()).dropDuplicates(["segment_id"])
     return (
-        with_segment_metrics(unique)
+        with_segment_metrics(stream.filter(good_delivery()))
         .filter("too_fast")
+        .dropDuplicates(["segment_id"])
         .select("segment_id", "taxi_id", "start_ts", "distance_km", "duration_h")
     )
 

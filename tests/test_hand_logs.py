@@ -223,6 +223,34 @@ def test_log_ingest_replaces_only_the_same_files(spark, scratch_dir):
     assert spark.read.parquet(bad_out).count() == second.count() - 3
 
 
+def test_ingested_file_counts_once_when_it_comes_again_with_others(spark, scratch_dir):
+    seg_out, bad_out = os.path.join(scratch_dir, "segs"), os.path.join(scratch_dir, "bad")
+    first = lines_df(spark, SEGMENT_LOG, "logs/a.segments")
+    both = first.unionByName(lines_df(spark, MALFORMED_LOG, "logs/b.segments"))
+    jobs.segment_log_ingest(first, seg_out, bad_out)
+    jobs.segment_log_ingest(both, seg_out, bad_out)
+    segments, rejected = jobs.ingested_lines(spark, seg_out, bad_out)
+    assert segments.count() == 16 + 3
+    assert segments.count() + rejected.count() == both.count()
+
+
+def test_endpoint_rule_gives_the_same_trips_over_several_text_files(spark, scratch_dir):
+    from cabtrail.sources.segment_log import read_text_lines
+
+    lines = SEGMENT_LOG.splitlines(keepends=True)
+    pieces = [lines[:2], lines[2:3], lines[3:]]
+    for k, piece in enumerate(pieces):
+        with open(os.path.join(scratch_dir, f"{k}.segments"), "w") as fh:
+            fh.writelines(piece)
+
+    def trips(source):
+        found = jobs.rebuild_occupied_trips(source, stitcher="chain")
+        return sorted(tuple(r) for r in found.select("taxi_id", "start_ts", "duration_h", "start_lat", "end_lat").collect())
+
+    expected = trips(lines_df(spark, SEGMENT_LOG, "logs/a.segments"))
+    assert expected and trips(read_text_lines(spark, scratch_dir)) == expected
+
+
 def test_cli_stages_chain_through_text_files(scratch_dir):
     import subprocess
     import sys

@@ -68,16 +68,34 @@ def test_rerun_after_a_stop_between_swaps(spark, scratch_dir):
 
 
 def test_stream_restart_adds_no_repeats(spark, scratch_dir):
-    from cabtrail.streaming import feed_streams, transforms
+    from cabtrail.streaming import feed_streams
 
     folder = scale_dir("sf0.001")
     root = os.path.join(scratch_dir, "dedup")
-    first = feed_streams._append_to_files(spark, transforms.unique_segments(feed_streams._feed_stream(spark, folder)), root)
-    n = first.count()
-    again = feed_streams._append_to_files(spark, transforms.unique_segments(feed_streams._feed_stream(spark, folder)), root)
+    n = feed_streams.stream_segment_dedup(spark, folder, root).count()
+    again = feed_streams.stream_segment_dedup(spark, folder, root)
     assert again.count() == n == again.select("segment_id").distinct().count()
 
 
+def test_hourly_counts_do_not_depend_on_the_order_of_files(spark, scratch_dir):
+    from cabtrail.plans.tables import table
+    from cabtrail.streaming import feed_streams, transforms
+
+    folder = scale_dir("sf0.001")
+    feed = table(spark, folder, "gps_segments")
+    landing = os.path.join(scratch_dir, "landing")
+    feed.repartition(4, "segment_id", "received_at").write.parquet(landing)
+    stream = transforms.feed_source(spark, landing, feed.schema, max_files_per_trigger=1)
+    counts = transforms.hourly_segment_counts(stream)
+    pieces = feed_streams._upsert_log(spark, counts, os.path.join(scratch_dir, "pieces"), ["hour_start"])
+    root = os.path.join(scratch_dir, "whole")
+    whole = feed_streams.stream_hourly_segment_counts(spark, folder, root)
+    expected = [tuple(r) for r in whole.collect()]
+    assert_same_rows([tuple(r) for r in pieces.collect()], expected, "hours")
+    again = feed_streams.stream_hourly_segment_counts(spark, folder, root)
+    assert_same_rows([tuple(r) for r in again.collect()], expected, "hours after a restart")
+
+
 RIDE_SCHEMA = (
     "segment_id long, taxi_id int, start_ts timestamp_ntz, start_lat double, start_lon double, start_status string, "
     "end_ts timestamp_ntz, end_lat double, end_lon double, end_status string, received_at timestamp_ntz"

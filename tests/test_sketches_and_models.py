@@ -114,7 +114,7 @@ def test_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
     feed.filter(F.col("start_ts") >= F.lit(cut2)).coalesce(1).write.parquet(os.path.join(landing, "2"))
     old = feed.filter(F.col("start_ts") < F.lit(cut - dt.timedelta(hours=3)))
     old.coalesce(1).write.parquet(os.path.join(landing, "3"))
-    stream = transforms.feed_source(spark, os.path.join(landing, "*", "*.parquet"), feed.schema)
+    stream = transforms.feed_source(spark, os.path.join(landing, "*", "*.parquet"), feed.schema, max_files_per_trigger=1)
     root = os.path.join(scratch_dir, "run")
     got = {
         _window_key(r["window_start"]): r["segments"]
