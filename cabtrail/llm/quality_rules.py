@@ -1,8 +1,8 @@
-"""Weakly supervised quality: rules vote or abstain, and EM learns how far to trust each.
+"""Weakly supervised quality: rules vote for or against a text, and EM learns how far to trust each.
 
 A fixed base check fails texts that are very short or mostly repeat themselves.
 All other texts get the posterior probability of good quality from every
-rule's vote, so one odd figure does not drop a text.  Everything per text runs
+rule's vote, so one figure just past its limit does not drop a text.  Everything per text runs
 as built-in column functions; only the number of texts for each combination of
 votes reaches the driver.
 """
@@ -23,6 +23,8 @@ REPEAT_WINDOW = 5
 # Weight, in corpora, of the prior belief that rules spare good texts.  Rules for
 # different faults seldom agree, and without it EM would take each for noise.
 TRUST = 10
+# Share of good texts that the prior expects a little past a rule's limit.
+SLIPS = 0.02
 
 
 def repeated_words(words: Column) -> Column:
@@ -64,6 +66,7 @@ def text_metrics(text: Column) -> Column:
             F.char_length(joined).cast("long").alias("word_chars"),
             count_of(joined, SYMBOLS).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            F.size(lines).cast("long").alias("n_lines"),
             repeated_words(words).alias("n_repeat_words"),
             count_of(joined, "[A-Z]").cast("long").alias("n_capitals"),
             count_of(joined, "!").cast("long").alias("n_exclamations"),
@@ -75,33 +78,45 @@ def text_metrics(text: Column) -> Column:
 
 
 def rule_votes() -> dict[str, Column]:
-    """Votes on the columns of ``text_metrics``: ``-`` for a bad text, or ``0`` to abstain.
+    """Votes on the columns of ``text_metrics``.
 
-    A rule that finds nothing odd abstains: that its own fault is missing does
-    not speak for a text.
+    ``-`` stands for a clear fault, ``~`` for a figure at most a quarter past its
+    limit, ``+`` for one far from it, and ``0`` for an abstention.
     """
     n = F.greatest(F.col("n_words"), F.lit(1))
     chars = F.greatest(F.col("word_chars"), F.lit(1))
-    faults = {
-        "symbols": F.col("n_symbols") > 0.2 * n,
-        "repeats": F.col("n_repeat_words") > 0.2 * n,
-        "capitals": F.col("n_capitals") > 0.3 * chars,
-        "shouting": F.col("n_exclamations") > 0.2 * n,
-        "variety": (n < 500) & (F.col("n_distinct") < 0.55 * n),
-        "word_length": (chars > 15 * n) | (chars < 2 * n),
-        "lines": F.col("n_dup_lines") > 2,
+
+    def vote(figure: Column, limit: Column) -> Column:
+        return F.when(figure > 1.25 * limit, "-").when(figure > limit, "~").when(2 * figure <= limit, "+").otherwise("0")
+
+    return {
+        "symbols": vote(F.col("n_symbols"), 0.2 * n),
+        "repeats": vote(F.col("n_repeat_words"), 0.2 * n),
+        "capitals": vote(F.col("n_capitals"), 0.3 * chars),
+        "shouting": vote(F.col("n_exclamations"), 0.2 * n),
+        "variety": F.when(n < 500, vote(0.55 * n, F.col("n_distinct"))).otherwise("0"),
+        "word_length": F.when((chars > 15 * n) | (chars < 2 * n), "-").when(chars.between(3 * n, 10 * n), "+").otherwise("0"),
+        # One or two repeated lines are no fault, even in a text of a few lines.
+        "lines": F.when(F.col("n_dup_lines") > 2, vote(F.col("n_dup_lines"), 0.3 * F.col("n_lines"))).otherwise("+"),
     }
-    return {rule: F.when(fault, "-").otherwise("0") for rule, fault in faults.items()}
 
 
 def posterior_by_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Probability of good quality for each combination of votes, by expectation-maximisation.
 
     Each rule has its own chance of every vote for good and for bad texts.  The
-    start trusts every rule: a text with a bad vote is nearly surely bad.  Small pseudo-counts keep every vote possible.
+    start trusts every rule: a text with a clear fault is nearly surely bad, and
+    one with a slight fault may be either.  Small pseudo-counts keep every vote possible.
     """
-    good = {votes: 0.005 if "-" in votes else 0.995 for votes in counts}
+    good = {votes: 0.005 if "-" in votes else 0.5 if "~" in votes else 0.995 for votes in counts}
     total = sum(counts.values())
+    spared: dict[tuple[int, str], float] = {}
+    for rule in range(max(map(len, counts), default=0)):
+        clean = {vote: sum(n for votes, n in counts.items() if votes[rule] == vote) for vote in "0+"}
+        slips = SLIPS if any(votes[rule] == "~" for votes in counts) else 0.0
+        for vote, n in clean.items():
+            spared[rule, vote] = TRUST * total * (1 - slips) * n / max(1, sum(clean.values()))
+        spared[rule, "~"] = TRUST * total * slips
     for _ in range(rounds):
         weight = {True: 1.0, False: 1.0}
         cast = {True: {}, False: {}}
@@ -115,8 +130,7 @@ def posterior_by_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, f
         for votes in counts:
             odds = math.log(weight[True] / weight[False])
             for key in enumerate(votes):
-                spared = TRUST * total if key[1] == "0" else 0.0
-                odds += math.log((cast[True].get(key, 0.0) + spared + 0.1) / (weight[True] + TRUST * total + 0.2))
+                odds += math.log((cast[True].get(key, 0.0) + spared.get(key, 0.0) + 0.1) / (weight[True] + TRUST * total + 0.2))
                 odds -= math.log((cast[False].get(key, 0.0) + 0.1) / (weight[False] + 0.2))
             good[votes] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
         if total and max(abs(good[v] - before[v]) for v in counts) < 1e-6:
@@ -135,7 +149,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     measured = measured.select(F.col(quoted(doc_id)), "m.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     voted = stored(measured.withColumns({"base_failed": failed, "votes": F.concat(*rule_votes().values())}), "votes")
-    # Each rule has two answers, so the combinations are bounded.
+    # Each rule has four answers at most, so the combinations are bounded.
     counts = {row.votes: row["count"] for row in voted.groupBy("votes").count().collect()}
     verdicts = docs.sparkSession.createDataFrame(list(posterior_by_votes(counts).items()), "votes string, quality double")
     judged = voted.join(F.broadcast(verdicts), "votes")
