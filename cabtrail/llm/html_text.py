@@ -3,7 +3,7 @@
 A page's blocks are grouped by their path of block elements from the root.
 Text length and punctuation per block, smoothed between neighbouring paths of
 the page, tell paths of running text from menus and notices.  The innermost
-element that holds nearly all of that text is the article.
+element that holds all of that text is the article.
 """
 
 from __future__ import annotations
@@ -130,20 +130,15 @@ def main_text(page: str) -> str:
     }
     fused = {path: (ratio[path] * smooth[path]) ** 0.5 for path in order}
     threshold = 0.2 * max(fused.values())
-    weight: dict[int, float] = defaultdict(float)
-    whole = 0.0
-    for block, text in found:
-        if fused[block.path] >= threshold:
-            size = max(0, len(text) - 2 * block.linked)
-            whole += size
-            for node in block.nodes[:-1] or block.nodes:
-                weight[node] += size
-    # Elements are numbered as they open, so the innermost one comes last.
-    article = max((node for node, size in weight.items() if size >= 0.8 * whole), default=None)
+    chosen = [block for block, _ in found if fused[block.path] >= threshold]
+    around = set(chosen[0].nodes[:-1] or chosen[0].nodes).intersection(*(block.nodes for block in chosen))
+    # Elements are numbered as they open, so the innermost one comes last.  A marked article is never cut.
+    marked = [n for t, n in zip(chosen[0].path, chosen[0].nodes, strict=True) if t in ("article", "main") and n in around]
+    article = max(marked or around, default=None)
     kept = []
     for block, text in found:
         menu = totals[block.path][0] == 0 and 2 * block.linked >= len(text)
-        if (article is None or article in block.nodes) and not menu:
+        if (article is None or article in block.nodes or "h1" in block.path) and not menu:
             kept.append(text)
     return "\n".join(kept)
 
