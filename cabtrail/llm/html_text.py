@@ -31,6 +31,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not page text.
 _UNREAD = frozenset("script style noscript template textarea title svg iframe object select math canvas audio video".split())
+# Elements that may also wrap a whole page.
+_WRAPPERS = frozenset("form fieldset".split())
 _ASIDE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
 # Words in class, id and role names of page parts that are not the article.
 _ASIDE_NAMES = frozenset(
@@ -45,33 +47,62 @@ _MARKS = re.compile(r"[.,;:!?。，；：！？、]")
 
 
 class _Block:
-    __slots__ = ("path", "nodes", "parts", "linked")
+    __slots__ = ("path", "nodes", "parts", "linked", "asides")
 
-    def __init__(self, path: tuple[str, ...], nodes: tuple[int, ...]):
-        self.path, self.nodes, self.parts, self.linked = path, nodes, [], 0
+    def __init__(self, path: tuple[str, ...], nodes: tuple[int, ...], asides: tuple[int, ...]):
+        self.path, self.nodes, self.parts, self.linked, self.asides = path, nodes, [], 0, asides
 
 
 def _is_aside(tag: str, attributes: str, stack: list) -> bool:
     if tag in _ASIDE:
         return not (tag == "header" and any(open_tag in ("article", "main") for open_tag, *_ in stack))
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    return tag not in ("html", "body", "article", "main") and _has_aside_name(attributes)
+
+
+def _has_aside_name(attributes: str) -> bool:
+    if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _LABELS.findall(attributes))
     return any(part.lower() in _ASIDE_NAMES for part in _NAME_PARTS.findall(names))
 
 
+def _without_asides(blocks: list[_Block], wrappers: set[int], articles: list[tuple[int, ...]]) -> list[_Block]:
+    """The blocks outside menus and other parts around the article.
+
+    A name or tag does not make an aside of an element that holds the page's
+    article, or most of its running text if no article is marked.  ``articles``
+    lists the possible asides around each marked one.
+    """
+    held: dict[int, int] = defaultdict(int)
+    whole = 0
+    for block in blocks:
+        if all(node in wrappers for node in block.asides) or articles:
+            size = max(0, len(" ".join("".join(block.parts).split())) - block.linked)
+            whole += size
+            for node in block.asides:
+                held[node] += size
+    around = {node for asides in articles for node in asides}
+    if articles:
+        free = {node for node in around if (node in wrappers and () not in articles) or 2 * held[node] > whole}
+    else:
+        free = {node for node in wrappers if 2 * held[node] > whole}
+    return [block for block in blocks if free.issuperset(block.asides)]
+
+
 def page_blocks(page: str) -> list[_Block]:
     """The readable blocks of a page in order, without scripts, menus and other parts around the article."""
     blocks: list[_Block] = []
-    stack: list[tuple[str, int, bool]] = []  # open block elements: tag, number, aside
+    stack: list[tuple[str, int, tuple[int, ...]]] = []  # open block elements: tag, number, possible asides around the content
+    wrappers: set[int] = set()  # possible asides that may also hold the article
+    articles: list[tuple[int, ...]] = []
     current, number, at, links = None, 0, 0, 0
     length = len(page)
     while at < length:
         tag = _TAG.search(page, at)
         end = tag.start() if tag else length
-        if end > at and not (stack and stack[-1][2]):
+        if end > at:
             if current is None:
-                current = _Block(tuple(t for t, *_ in stack), tuple(n for _, n, _ in stack))
+                current = _Block(tuple(t for t, *_ in stack), tuple(n for _, n, _ in stack), stack[-1][2] if stack else ())
                 blocks.append(current)
             current.parts.append(page[at:end])
             current.linked += (end - at) * (links > 0)
@@ -102,8 +133,15 @@ def page_blocks(page: str) -> list[_Block]:
             stack.pop()
         if name not in _VOID:
             number += 1
-            stack.append((name, number, bool(stack and stack[-1][2]) or _is_aside(name, attributes, stack)))
-    return blocks
+            asides = stack[-1][2] if stack else ()
+            if _is_aside(name, attributes, stack):
+                asides += (number,)
+                if name not in _ASIDE or name in _WRAPPERS:
+                    wrappers.add(number)
+            elif name in ("article", "main") and not _has_aside_name(attributes):
+                articles.append(asides)
+            stack.append((name, number, asides))
+    return _without_asides(blocks, wrappers, articles)
 
 
 def main_text(page: str) -> str:
