@@ -11,8 +11,10 @@ from cabtrail.llm import bpe, packing
 from cabtrail.llm.fingerprints import fingerprint_documents
 from cabtrail.llm.html_text import extract_main_text
 from cabtrail.llm.labels import fold
+from cabtrail.llm.language_crf import fit_languages, label_languages
 from cabtrail.llm.line_dedup import deduplicate_lines
 from cabtrail.llm.near_duplicates import near_duplicate_components
+from cabtrail.llm.periodic_runs import find_periodic_runs
 from cabtrail.llm.quality_crf import fit_quality, score_quality
 from cabtrail.llm.quality_rules import judge_quality
 from cabtrail.llm.secret_scan import KINDS, scan_secrets
@@ -120,3 +122,29 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Removes lines that nearly repeat an earlier document's; one row per document with its remaining text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return deduplicate_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicts every document's language with a model that never sees the held-out third of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 3) == 1
+    labelled = label_languages(docs, fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "switches")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Finds the periodic runs of every document; one row each, with the longest run and digests of all runs and of the text without repeats."""
+    found = find_periodic_runs(docs)
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct((-r.length).alias("n"), r.start.alias("start"), r.period.alias("period")))), F.lit(0))
+    line = lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.n")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.n") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
