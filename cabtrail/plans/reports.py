@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators import activity, approx, distribution, models, revenue, spatial
+from cabtrail.operators import activity, approx, distribution, models, nearby, restatement, revenue, spatial, vehicles, waiting
 from cabtrail.operators.chunking import plan_slices
 from cabtrail.operators.metrics import near_airport_geometry, segment_metrics as _segment_metrics
-from cabtrail.operators.stitch import stitch_trips as _stitch
-from cabtrail.operators.summarize import TRIP_COLUMNS
+from cabtrail.operators.stitch import label_trips, stitch_trips as _stitch
+from cabtrail.operators.summarize import TRIP_COLUMNS, summarize_trips as _summarize
 from cabtrail.plans import pipelines as P
 from cabtrail.plans.tables import table
-from cabtrail.sources.feed import quarantined_deliveries, valid_segments
+from cabtrail.session import checkpoint_root
+from cabtrail.sources.feed import valid_segments
 
 
 def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,3 +286,31 @@ def stitcher_disagreement(spark: SparkSession, folder: str) -> DataFrame:
         "segment_id", (F.col("is_full").cast("bigint") * F.lit(1 << 40) + F.col("trip_no")).alias("chain_trip")
     )
     return compare(time_labels, chain)
+
+
+def _kept_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric segments for several uses: deduplicated once and checkpointed to the shared folder."""
+    checkpoint_root(spark)
+    return P.metric_segments(spark, folder).checkpoint()
+
+
+def vacant_cabs_near_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pick-up, how many other cabs stood or drove empty within two kilometres, and how near the nearest was."""
+    segments = _kept_segments(spark, folder)
+    trips = revenue.occupied_trips(_summarize(label_trips(segments, P.feed_slices(spark, folder)))).checkpoint()
+    return nearby.vacant_cabs_near_pickups(trips, segments)
+
+
+def revenue_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service day, airport revenue as first reported at midnight against the final figure."""
+    return restatement.revenue_restatement(_kept_segments(spark, folder))
+
+
+def hot_cab_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle of every segment; the shared cab id 0 is split by following exact endpoints."""
+    return vehicles.split_shared_cab(_kept_segments(spark, folder))
+
+
+def airport_queue_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop-off at the airport, how long the cab waited there for its next passenger."""
+    return waiting.site_queue_times(P.labelled_segments(spark, folder))

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail.operators.audit import stored_trip_file_audit as _file_audit
 from cabtrail.operators import revenue
 from cabtrail.plans import jobs
-from cabtrail.plans.pipelines import feed_moving_airport_trips
+from cabtrail.operators.history import merged_history
+from cabtrail.operators.repair import repair_gps_jumps
+from cabtrail.plans.pipelines import feed_moving_airport_trips, feed_slices, metric_segments
 from cabtrail.plans.tables import table
 from cabtrail.session import scratch_path
 from cabtrail.sources.endpoints import read_trip_endpoints as _endpoints
-from cabtrail.sources.feed import quarantined_deliveries
+from cabtrail.sources.feed import quarantined_deliveries, valid_segments
 from cabtrail.sources.segment_log import malformed_segment_lines as _malformed
 from cabtrail.sources.segment_log import read_segments as _segments
 from cabtrail.sources.stored_trips import read_stored_trips as _stored
@@ -132,3 +134,15 @@ def chained_trip_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.chained_trip_revenue_report(
         spark, table(spark, folder, "segment_lines"), f"{root}/trips", f"{root}/total"
     )
+
+
+def gps_jump_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment feed without GPS jumps that a single plausible segment bridges, written as a table."""
+    repaired = repair_gps_jumps(metric_segments(spark, folder), feed_slices(spark, folder))
+    return _written(repaired, _out(spark, "gps_jump_repair"))
+
+
+def segment_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One history of all segments of the feed and the raw logs without repeats, written as a table."""
+    history = merged_history(valid_segments(table(spark, folder, "gps_segments")), read_segments(spark, folder))
+    return _written(history, _out(spark, "segment_history"))
