@@ -2,8 +2,8 @@
 
 Everything runs as built-in column functions.  Long runs of letters, digits and
 marks are candidates.  A window slides over each candidate; the character that
-leaves and the one that enters update the window's counts, and the counts give
-its Shannon entropy.  Each class of characters has its own threshold, and an
+leaves and the one that enters update the counts carried from step to step, and
+with them the window's Shannon entropy.  Each class of characters has its own threshold, and an
 allow-list spares identifiers, numbers and placeholders.
 """
 
@@ -24,6 +24,11 @@ ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_RUN = "[0-9a-f]{32,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Longer candidates are cut into overlapping pieces, so that time grows with their length alone.
+PIECE = 512
+# Counts of the characters from + to z, a few bits each, packed into numbers.
+_FIRST, _LAST, _BITS = ord("+"), ord("z"), 5
+_PER_NUMBER = 60 // _BITS
 # Least bits per character in some window, by the characters a candidate is made of.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 ALLOWED = (
@@ -58,25 +63,50 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any window of a string at least that long."""
-    weight = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)))
-
-    def count(part: Column, character: Column) -> Column:
-        return F.char_length(part) - F.char_length(F.replace(part, character, F.lit("")))
-
-    def slide(state: Column, at: Column) -> Column:
-        part, leaves = F.substring(value, at, F.lit(window)), F.substring(value, at, F.lit(1))
-        enters = F.substring(value, at + window, F.lit(1))
-        out, now = count(part, leaves), count(part, enters) - F.when(leaves == enters, 1).otherwise(0)
-        total = state.total - F.get(weight, out) + F.get(weight, out - 1) - F.get(weight, now) + F.get(weight, now + 1)
-        return F.struct(total.alias("total"), F.least(state.least, total).alias("least"))
-
-    first = F.substring(value, 1, window)
-    letters = F.array_distinct(F.split(first, ""))
-    total = F.aggregate(letters, F.lit(0.0), lambda t, c: t + F.when(c == "", 0.0).otherwise(F.get(weight, count(first, c))))
-    steps = F.when(F.char_length(value) > window, F.sequence(F.lit(1), F.char_length(value) - window)).otherwise(F.array().cast("array<int>"))
-    least = let(total, lambda t: F.aggregate(steps, F.struct(t.alias("total"), t.alias("least")), slide, lambda s: s.least))
-    return math.log2(window) - least / window
+    """The highest Shannon entropy, in bits per character, of any window of a string.
+
+    The string has at least ``window`` characters, all from ``+`` to ``z``; a
+    window has at most 30.
+    """
+    weight = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)))
+    none = F.array(*[F.lit(0).cast("long")] * (-(-(_LAST - _FIRST + 1) // _PER_NUMBER)))
+
+    def unit(code: Column) -> Column:
+        """One occurrence of a character, in the number that counts it."""
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (code % _PER_NUMBER) * _BITS)
+
+    def count(counts: Column, code: Column) -> Column:
+        own = F.get(counts, F.floor(code / _PER_NUMBER).cast("int"))
+        return F.call_function("shiftright", own, (code % _PER_NUMBER) * _BITS).bitwiseAND((1 << _BITS) - 1).cast("int")
+
+    def changed(counts: Column, code: Column, by: int) -> Column:
+        return F.transform(counts, lambda c, k: F.when(k == F.floor(code / _PER_NUMBER), c + by * unit(code)).otherwise(c))
+
+    def least_total(codes: Column) -> Column:
+        def slide(state: Column, at: Column) -> Column:
+            leaves, enters = F.get(codes, at - window), F.get(codes, at)
+            out = count(state.counts, leaves)
+            left = F.when(at < window, F.struct(state.counts.alias("counts"), state.total.alias("total"))).otherwise(
+                F.struct(changed(state.counts, leaves, -1).alias("counts"), (state.total - F.get(weight, out) + F.get(weight, out - 1)).alias("total"))
+            )
+
+            def entered(rest: Column) -> Column:
+                now = count(rest.counts, enters)
+                total = rest.total - F.get(weight, now) + F.get(weight, now + 1)
+                least = F.when(at >= window - 1, F.least(state.least, total)).otherwise(state.least)
+                return F.struct(changed(rest.counts, enters, 1).alias("counts"), total.alias("total"), least.alias("least"))
+
+            return let(left, entered)
+
+        begin = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), begin, slide, lambda state: state.least)
+
+    def least_of_pieces(pieces: Column) -> Column:
+        whole = F.transform(pieces, lambda piece, k: F.concat(piece, F.coalesce(F.substring(F.get(pieces, k + 1), 1, window - 1), F.lit(""))))
+        codes = lambda piece: F.transform(F.filter(F.split(piece, ""), lambda c: c != ""), lambda c: F.ascii(c) - _FIRST)
+        return F.array_min(F.transform(whole, lambda piece: let(codes(piece), least_total)))
+
+    return math.log2(window) - let(F.regexp_extract_all(value, F.lit(f".{{1,{PIECE}}}"), F.lit(0)), least_of_pieces) / window
 
 
 def _random_looking(span: Column) -> Column:
