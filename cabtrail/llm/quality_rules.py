@@ -1,10 +1,11 @@
 """Weakly supervised quality: rules vote for or against a text, and EM learns how far to trust each.
 
 A fixed base check fails texts that are very short or mostly repeat themselves.
-All other texts get the posterior probability of good quality from every
-rule's vote, so one figure just past its limit does not drop a text.  Everything per text runs
-as built-in column functions; only the number of texts for each combination of
-votes reaches the driver.
+The rules come in families that look at one kind of fault in different ways.
+How often the rules of a family agree tells how accurate each of them is, so a
+fault that only one rule sees can be outvoted, and slight ones that several see
+add up.  Everything per text runs as built-in column functions; only the number
+of texts for each combination of votes reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from cabtrail.llm.expressions import count_of, let, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
-# Weight, in corpora, of the prior belief that rules spare good texts.  Rules for
-# different faults seldom agree, and without it EM would take each for noise.
-TRUST = 10
-# Share of good texts that the prior expects a little past a rule's limit.
-SLIPS = 0.02
+# The prior belief in each rule counts as much as this many texts of either kind.
+PRIOR_TEXTS = 5.0
+# Chance of each vote for a good text before any text is seen; a bad one has it the other way round.
+PRIOR_VOTES = {"+": 0.9, "~": 0.07, "-": 0.03}
 
 
 def repeated_words(words: Column) -> Column:
@@ -71,14 +71,17 @@ def text_metrics(text: Column) -> Column:
             count_of(joined, "[A-Z]").cast("long").alias("n_capitals"),
             count_of(joined, "!").cast("long").alias("n_exclamations"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
+            count_of(joined, SYMBOLS + "+").cast("long").alias("n_symbol_runs"),
+            count_of(joined, r"[^\p{L}\p{M}\p{N}]").cast("long").alias("n_marks"),
+            F.size(F.filter(words, lambda word, k: word == F.get(words, k - 1))).cast("long").alias("n_stutters"),
         )
 
     body = F.coalesce(text, F.lit(""))
     return let(words_of(body), counts)
 
 
-def rule_votes() -> dict[str, Column]:
-    """Votes on the columns of ``text_metrics``.
+def rule_votes() -> dict[str, dict[str, Column]]:
+    """Votes on the columns of ``text_metrics``, by kind of fault and rule.
 
     ``-`` stands for a clear fault, ``~`` for a figure at most a quarter past its
     limit, ``+`` for one far from it, and ``0`` for an abstention.
@@ -90,67 +93,96 @@ def rule_votes() -> dict[str, Column]:
         return F.when(figure > 1.25 * limit, "-").when(figure > limit, "~").when(2 * figure <= limit, "+").otherwise("0")
 
     return {
-        "symbols": vote(F.col("n_symbols"), 0.2 * n),
-        "repeats": vote(F.col("n_repeat_words"), 0.2 * n),
-        "capitals": vote(F.col("n_capitals"), 0.3 * chars),
-        "shouting": vote(F.col("n_exclamations"), 0.2 * n),
-        "variety": F.when(n < 500, vote(0.55 * n, F.col("n_distinct"))).otherwise("0"),
-        "word_length": F.when((chars > 15 * n) | (chars < 2 * n), "-").when(chars.between(3 * n, 10 * n), "+").otherwise("0"),
-        # One or two repeated lines are no fault, even in a text of a few lines.
-        "lines": F.when(F.col("n_dup_lines") > 2, vote(F.col("n_dup_lines"), 0.3 * F.col("n_lines"))).otherwise("+"),
+        "markup": {
+            "symbols": vote(F.col("n_symbols"), 0.2 * n),
+            "marked_words": vote(F.col("n_symbol_runs"), 0.15 * n),
+            "marks": vote(F.col("n_marks"), 0.12 * chars),
+        },
+        "repetition": {
+            "repeats": vote(F.col("n_repeat_words"), 0.2 * n),
+            "stutters": vote(F.col("n_stutters"), 0.1 * n),
+            # The number of different words grows more slowly than the text.
+            "variety": vote(F.pow(n.cast("double"), F.lit(0.75)), F.col("n_distinct")),
+            # One or two repeated lines are no fault, even in a text of a few lines.
+            "lines": F.when(F.col("n_dup_lines") > 2, vote(F.col("n_dup_lines"), 0.3 * F.col("n_lines"))).otherwise("+"),
+        },
+        "shape": {
+            "capitals": vote(F.col("n_capitals"), 0.3 * chars),
+            "shouting": vote(F.col("n_exclamations"), 0.2 * n),
+            "word_length": F.when((chars > 15 * n) | (chars < 2 * n), "-").when(chars.between(3 * n, 10 * n), "+").otherwise("0"),
+        },
     }
 
 
-def posterior_by_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
-    """Probability of good quality for each combination of votes, by expectation-maximisation.
+def posterior_by_votes(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
+    """Probability that a text lacks one kind of fault for each combination of its rules' votes, by EM.
 
-    Each rule has its own chance of every vote for good and for bad texts.  The
-    start trusts every rule: a text with a clear fault is nearly surely bad, and
-    one with a slight fault may be either.  Small pseudo-counts keep every vote possible.
+    Texts that no rule votes against are good and anchor the estimate.  Each rule has
+    its own chance of every vote for good and for bad texts; an abstention says
+    nothing.  No rule is taken to be worse than chance: a vote
+    for a text never lowers its score, and a clear fault never counts less than a slight one.
     """
-    good = {votes: 0.005 if "-" in votes else 0.5 if "~" in votes else 0.995 for votes in counts}
-    total = sum(counts.values())
-    spared: dict[tuple[int, str], float] = {}
-    for rule in range(max(map(len, counts), default=0)):
-        clean = {vote: sum(n for votes, n in counts.items() if votes[rule] == vote) for vote in "0+"}
-        slips = SLIPS if any(votes[rule] == "~" for votes in counts) else 0.0
-        for vote, n in clean.items():
-            spared[rule, vote] = TRUST * total * (1 - slips) * n / max(1, sum(clean.values()))
-        spared[rule, "~"] = TRUST * total * slips
+    good = {votes: 0.02 if "-" in votes else 0.5 if "~" in votes else 1.0 for votes in counts}
     for _ in range(rounds):
-        weight = {True: 1.0, False: 1.0}
-        cast = {True: {}, False: {}}
-        for votes, n in counts.items():
-            for is_good, share in ((True, good[votes]), (False, 1 - good[votes])):
-                weight[is_good] += n * share
-                for rule, vote in enumerate(votes):
-                    cast[is_good][rule, vote] = cast[is_good].get((rule, vote), 0.0) + n * share
-        before = good
-        good = {}
+        n_good = 1 + sum(n * good[votes] for votes, n in counts.items())
+        n_bad = 1 + sum(n * (1 - good[votes]) for votes, n in counts.items())
+        evidence = []
+        for rule in range(max(map(len, counts), default=0)):
+            cast = {True: {}, False: {}}
+            for is_good, prior in ((True, "+~-"), (False, "-~+")):
+                cast[is_good] = {vote: PRIOR_TEXTS * PRIOR_VOTES[as_if] for vote, as_if in zip("+~-", prior, strict=True)}
+            for votes, n in counts.items():
+                if votes[rule] != "0":
+                    cast[True][votes[rule]] += n * good[votes]
+                    cast[False][votes[rule]] += n * (1 - good[votes])
+            totals = math.log((n_good + PRIOR_TEXTS) / (n_bad + PRIOR_TEXTS))
+            odds = {vote: math.log(cast[True][vote] / cast[False][vote]) - totals for vote in "+~-"}
+            slight = min(0.0, odds["~"])
+            evidence.append({"+": max(0.0, odds["+"]), "0": 0.0, "~": slight, "-": min(slight, odds["-"])})
+        before, good = good, {}
         for votes in counts:
-            odds = math.log(weight[True] / weight[False])
-            for key in enumerate(votes):
-                odds += math.log((cast[True].get(key, 0.0) + spared.get(key, 0.0) + 0.1) / (weight[True] + TRUST * total + 0.2))
-                odds -= math.log((cast[False].get(key, 0.0) + 0.1) / (weight[False] + 0.2))
+            if not set(votes) & set("~-"):
+                good[votes] = 1.0
+                continue
+            odds = math.log(n_good / n_bad) + sum(rule[vote] for rule, vote in zip(evidence, votes, strict=True))
             good[votes] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
-        if total and max(abs(good[v] - before[v]) for v in counts) < 1e-6:
+        if max((abs(good[v] - before[v]) for v in counts), default=0.0) < 1e-6:
             break
     return good
 
 
+def quality_by_votes(counts: dict[str, int], sizes: list[int]) -> dict[str, float]:
+    """Probability of good quality, free of every kind of fault, for each combination of all rules' votes.
+
+    ``sizes`` holds the number of rules of each family, in the order of their votes.
+    """
+    quality = dict.fromkeys(counts, 1.0)
+    start = 0
+    for size in sizes:
+        family: dict[str, int] = {}
+        for votes, n in counts.items():
+            part = votes[start : start + size]
+            family[part] = family.get(part, 0) + n
+        free = posterior_by_votes(family)
+        quality = {votes: q * free[votes[start : start + size]] for votes, q in quality.items()}
+        start += size
+    return quality
+
+
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, the metrics, ``base_failed``, ``quality`` and ``kept``.
 
     ``quality`` is the posterior probability of a good text.  Texts that pass the base
     check with a probability of at least one half are kept.  Null and empty texts fail
-    the base check.
+    the base check.  Rows with a repeated or null id are each judged by their own text.
     """
     measured = docs.select(F.col(quoted(doc_id)), text_metrics(F.col(quoted(text)).cast("string")).alias("m"))
     measured = measured.select(F.col(quoted(doc_id)), "m.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    voted = stored(measured.withColumns({"base_failed": failed, "votes": F.concat(*rule_votes().values())}), "votes")
+    families = list(rule_votes().values())
+    voted = stored(measured.withColumns({"base_failed": failed, "votes": F.concat(*(vote for family in families for vote in family.values()))}), "votes")
     # Each rule has four answers at most, so the combinations are bounded.
     counts = {row.votes: row["count"] for row in voted.groupBy("votes").count().collect()}
-    verdicts = docs.sparkSession.createDataFrame(list(posterior_by_votes(counts).items()), "votes string, quality double")
+    verdicts = docs.sparkSession.createDataFrame(list(quality_by_votes(counts, list(map(len, families))).items()), "votes string, quality double")
     judged = voted.join(F.broadcast(verdicts), "votes")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
