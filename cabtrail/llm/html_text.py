@@ -3,7 +3,9 @@
 A page's blocks are grouped by their path of block elements from the root.
 Text length and punctuation per block, smoothed between neighbouring paths of
 the page, tell paths of running text from menus and notices.  The innermost
-element that holds all of that text is the article.
+element that holds all of that text is the article.  Where a page marks its
+article, the marked element is taken whole; much shorter ones beside it are
+teasers, and those inside it are comments.
 """
 
 from __future__ import annotations
@@ -34,12 +36,17 @@ _UNREAD = frozenset("script style noscript template textarea title svg iframe ob
 # Elements that may also wrap a whole page.
 _WRAPPERS = frozenset("form fieldset".split())
 _ASIDE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
-# Words in class, id and role names of page parts that are not the article.
+# Words in class, id and role names of page parts that are not the article, "responses" or "comment-list".
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "contentinfo cookie cookies consent copyright discussion disqus footer gdpr impressum imprint masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo promoted related replies responses search share sharing "
+    "sidebar signup social sponsor sponsored subscribe teaser teasers thread toolbar widget".split()
+)
+# Words that may stand beside them; any other word makes it the name of a topic, as in "related-work" or "cookie-recipe".
+_PART_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons content container entry form global group header inner item "
+    "items js left links list main page panel post posts primary reader right secondary section site top user wrap wrapper".split()
 )
 # An element that opens ends these if they are still open.
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}}
@@ -63,7 +70,40 @@ def _has_aside_name(attributes: str) -> bool:
     if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _LABELS.findall(attributes))
-    return any(part.lower() in _ASIDE_NAMES for part in _NAME_PARTS.findall(names))
+    for name in names.split():
+        parts = {part.lower() for part in _NAME_PARTS.findall(name) if len(part) > 1}
+        if parts & _ASIDE_NAMES and parts <= _ASIDE_NAMES | _PART_WORDS:
+            return True
+    return False
+
+
+def _marked_article(found: list[tuple[_Block, str]]) -> list[int]:
+    """Places of the blocks in the page's marked article, none if the page marks none that holds a fair part of its text.
+
+    Several long articles all stay.  One with less than half the text of the longest, or of the one around it, goes.
+    """
+    held: dict[int, int] = defaultdict(int)
+    within = [[n for tag, n in zip(block.path, block.nodes, strict=True) if tag == "article"] for block, _ in found]
+    whole = 0
+    for (block, text), nodes in zip(found, within, strict=True):
+        size = max(0, len(text) - block.linked)
+        whole += size
+        for node in nodes:
+            held[node] += size
+    longest = max((held[nodes[0]] for nodes in within if nodes), default=0)
+    if 5 * longest < whole or not longest:
+        return []
+    return [
+        i for i, nodes in enumerate(within)
+        if nodes and all(2 * held[node] >= around for node, around in zip(nodes, [longest, *(held[n] for n in nodes)], strict=False))
+    ]
+
+
+def _with_headline(found: list[tuple[_Block, str]], places: list[int]) -> str:
+    """The blocks at ``places``; if they hold no headline, the nearest one before them comes first."""
+    headed = any({"h1", "h2"} & set(found[i][0].path) for i in places)
+    before = [] if headed or not places else [i for i in range(places[0]) if "h1" in found[i][0].path][-1:]
+    return "\n".join(found[i][1] for i in before + places)
 
 
 def _without_asides(blocks: list[_Block], wrappers: set[int], articles: list[tuple[int, ...]]) -> list[_Block]:
@@ -153,6 +193,8 @@ def main_text(page: str) -> str:
             found.append((block, text))
     if not found:
         return ""
+    if marked := _marked_article(found):
+        return _with_headline(found, marked)
     # Text and punctuation per block of each path; text inside links counts against a path.
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for block, text in found:
@@ -170,15 +212,15 @@ def main_text(page: str) -> str:
     threshold = 0.2 * max(fused.values())
     chosen = [block for block, _ in found if fused[block.path] >= threshold]
     around = set(chosen[0].nodes[:-1] or chosen[0].nodes).intersection(*(block.nodes for block in chosen))
-    # Elements are numbered as they open, so the innermost one comes last.  A marked article is never cut.
-    marked = [n for t, n in zip(chosen[0].path, chosen[0].nodes, strict=True) if t in ("article", "main") and n in around]
-    article = max(marked or around, default=None)
+    # Elements are numbered as they open, so the innermost one comes last.  A marked main part is never cut.
+    main = [n for t, n in zip(chosen[0].path, chosen[0].nodes, strict=True) if t == "main" and n in around]
+    article = max(main or around, default=None)
     kept = []
-    for block, text in found:
-        menu = totals[block.path][0] == 0 and 2 * block.linked >= len(text)
-        if (article is None or article in block.nodes or "h1" in block.path) and not menu:
-            kept.append(text)
-    return "\n".join(kept)
+    for i, (block, text) in enumerate(found):
+        menu = not main and totals[block.path][0] == 0 and 2 * block.linked >= len(text)
+        if (article is None or article in block.nodes) and not menu:
+            kept.append(i)
+    return _with_headline(found, kept)
 
 
 def extract_main_text(pages: DataFrame, source: str = "html", into: str = "text") -> DataFrame:
