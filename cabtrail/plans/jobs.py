@@ -33,7 +33,7 @@ from cabtrail.operators.stitch import label_trips
 from cabtrail.operators.summarize import summarize_trips
 from cabtrail.functions.geo import segment_distance_km
 from cabtrail.functions.times import service_date
-from cabtrail.session import checkpoint_root
+from cabtrail.session import checkpoint_root, scratch_path
 from cabtrail.sources.endpoints import read_trip_endpoints
 from cabtrail.sources.feed import clean_feed, quarantined_deliveries
 from cabtrail.sources.segment_log import parse_segment_lines, read_segments, read_text_lines
@@ -77,6 +77,13 @@ STORED_TRIP_COLUMNS = [
 ]
 
 
+def _computed_once(df: DataFrame, job: str) -> DataFrame:
+    """Stores a result below the checkpoint folder and reads it back, so that each later use costs a read only."""
+    path = scratch_path(df.sparkSession, "results", job)
+    write_typed(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def line_segments(lines: DataFrame, *, geometry: str = "line") -> DataFrame:
     """Valid segments of raw log lines, with measures and flags."""
     return with_segment_metrics(read_segments(lines), geometry=geometry)
@@ -92,7 +99,7 @@ def reconstruct_trips(lines: DataFrame, *, geometry: str = "line", too_fast_rule
 
 def trip_reconstruction_job(lines: DataFrame, trips_out: str, **options) -> DataFrame:
     """Stitches trips from raw logs and stores the occupied ones as ten-field text."""
-    occupied = occupied_trips(reconstruct_trips(lines, **options)).select(*STORED_TRIP_COLUMNS)
+    occupied = _computed_once(occupied_trips(reconstruct_trips(lines, **options)).select(*STORED_TRIP_COLUMNS), "trips")
     write_trip_lines(occupied, trips_out)
     return occupied
 
@@ -204,6 +211,7 @@ def distance_report(lines: DataFrame, out: str | None = None) -> DataFrame:
     """Trips per exact straight-line distance over endpoint files; a bad line fails the job."""
     dist = distance_distribution(read_trip_endpoints(lines).withColumn("distance_km", segment_distance_km()))
     if out:
+        dist = _computed_once(dist, "distances")
         write_distribution(dist, out)
     return dist
 
@@ -262,4 +270,4 @@ def segment_feed_ingest(feed: DataFrame, clean_out: str, quarantine_out: str) ->
     clean = clean_feed(feed)
     write_typed(clean, clean_out, partition_by=["service_date"])
     write_typed(quarantined_deliveries(feed), quarantine_out)
-    return clean
+    return feed.sparkSession.read.schema(clean.schema).parquet(clean_out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators import activity, approx, distribution, models, nearby, restatement, revenue, spatial, vehicles, waiting
+from cabtrail.operators import activity, approx, distribution, models, nearby, restatement, revenue, routes, spatial, vehicles, waiting
 from cabtrail.operators.chunking import plan_slices
 from cabtrail.operators.metrics import near_airport_geometry, segment_metrics as _segment_metrics
 from cabtrail.operators.stitch import label_trips, stitch_trips as _stitch
@@ -314,3 +314,8 @@ def hot_cab_split(spark: SparkSession, folder: str) -> DataFrame:
 def airport_queue_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop-off at the airport, how long the cab waited there for its next passenger."""
     return waiting.site_queue_times(P.labelled_segments(spark, folder))
+
+
+def frequent_cab_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of grid cells that at least one in a thousand passenger trips, and no fewer than two, drive through."""
+    return routes.frequent_routes(P.labelled_segments(spark, folder))

@@ -15,11 +15,12 @@ from cabtrail.operators import revenue
 from cabtrail.plans import jobs
 from cabtrail.operators.history import merged_history
 from cabtrail.operators.repair import repair_gps_jumps
+from cabtrail.operators.sketches import rolling_active_cabs, store_cab_sketches
 from cabtrail.plans.pipelines import feed_moving_airport_trips, feed_slices, metric_segments
 from cabtrail.plans.tables import table
 from cabtrail.session import scratch_path
 from cabtrail.sources.endpoints import read_trip_endpoints as _endpoints
-from cabtrail.sources.feed import quarantined_deliveries, valid_segments
+from cabtrail.sources.feed import clean_feed, quarantined_deliveries, valid_segments
 from cabtrail.sources.segment_log import malformed_segment_lines as _malformed
 from cabtrail.sources.segment_log import read_segments as _segments
 from cabtrail.sources.stored_trips import read_stored_trips as _stored
@@ -146,3 +147,8 @@ def segment_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """One history of all segments of the feed and the raw logs without repeats, written as a table."""
     history = merged_history(valid_segments(table(spark, folder, "gps_segments")), read_segments(spark, folder))
     return _written(history, _out(spark, "segment_history"))
+
+
+def cab_sketches_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly active cabs per day, from small daily summaries that are stored for later questions."""
+    return rolling_active_cabs(store_cab_sketches(clean_feed(table(spark, folder, "gps_segments")), _out(spark, "cab_sketches")))

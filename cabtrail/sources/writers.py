@@ -40,12 +40,20 @@ def write_trip_lines(trips: DataFrame, path: str) -> None:
     trip_lines(trips).write.mode("overwrite").text(path)
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Brings the rows of each table partition together, so that the number of files follows the data's size.
+
+    Adaptive execution splits a large partition over several tasks and lets small ones share one.
+    """
+    return df.hint("rebalance", *map(F.col, partition_by))
+
+
 def write_typed(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Stores a typed table as Parquet, optionally partitioned.
 
     With ``dynamic``, only the partitions present in ``df`` are replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = (gathered(df, partition_by) if partition_by else df).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabtrail.plans.tables import table
 from cabtrail.session import scratch_path
 from cabtrail.sources.feed import FEED_COLUMNS
+from cabtrail.sources.writers import write_typed
 from cabtrail.streaming import transforms
 from cabtrail.streaming.store import FleetStore
 
@@ -37,12 +38,13 @@ def _append_to_files(spark: SparkSession, stream: DataFrame, root: str) -> DataF
 
 
 def _upsert_log(spark: SparkSession, stream: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Runs an update-mode stream into a merge-on-read log and returns the latest row per key.
+    """Runs an update-mode stream into a log of changed rows, then stores the latest row per key.
 
     Each micro-batch's changed rows land in their own ``batch=<id>`` folder,
     rewritten whole if the batch is replayed after a restart, so the log is
-    exactly-once.  Reading takes, per key, the row of the newest batch: every
-    window appears once, including windows still open when the input ends.
+    exactly-once.  When the stream has ended, the row of the newest batch per key
+    goes to the table that is returned: it has every window once, including
+    those still open when the input ends.
     """
     log = f"{root}/log"
     # An empty batch, so that the log can be read even if no file ever arrives.
@@ -54,7 +56,9 @@ def _upsert_log(spark: SparkSession, stream: DataFrame, root: str, keys: list[st
     _run(stream.writeStream.outputMode("update").foreachBatch(append), root)
     columns = [c for c in stream.columns if c not in keys]
     latest = spark.read.parquet(log).groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    final = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    write_typed(final, f"{root}/final")
+    return spark.read.schema(final.schema).parquet(f"{root}/final")
 
 
 def stream_segment_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

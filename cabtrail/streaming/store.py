@@ -38,6 +38,7 @@ from cabtrail.operators.revenue import daily_revenue, moving_airport_trips
 from cabtrail.operators.stitch import label_trips
 from cabtrail.operators.summarize import TRIP_COLUMNS, summarize_trips
 from cabtrail.sources.feed import FEED_COLUMNS, good_delivery
+from cabtrail.sources.writers import gathered
 
 DEFAULT_BUCKETS = 64
 _SWAPPING = "_SWAPPING"
@@ -95,7 +96,7 @@ class PartitionedTable:
     def stage(self, rows: DataFrame) -> str:
         """Writes ``rows`` to a fresh staging folder and returns it."""
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
+        gathered(rows.select(*self.schema.names), self.partition_cols).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
         return staging
 
     def swap(self, staging: str) -> None:
@@ -189,8 +190,14 @@ class FleetStore:
             T.StructType([T.StructField("revenue", T.DoubleType()), T.StructField("trip_count", T.LongType())]),
             [T.StructField("service_date", T.DateType())],
         )
-        for stored in (self.segments, self.trips, self.daily):
-            stored.finish_stopped_swaps()
+        self._swaps_finished = False
+
+    def _finish_stopped_swaps(self) -> None:
+        """Before the first change only, so that a reader may open the store while another run writes it."""
+        if not self._swaps_finished:
+            for stored in (self.segments, self.trips, self.daily):
+                stored.finish_stopped_swaps()
+            self._swaps_finished = True
 
     # -- merge ---------------------------------------------------------------
 
@@ -222,6 +229,7 @@ class FleetStore:
         stored segment keeps its trip number; a segment new to the table has
         none until :meth:`restitch`.
         """
+        self._finish_stopped_swaps()
         good = self._good(batch)
         parts = [(r["bucket"], r["service_date"]) for r in good.select("bucket", "service_date").distinct().collect()]
         if not parts:

@@ -91,6 +91,7 @@ def test_hourly_counts_do_not_depend_on_the_order_of_files(spark, scratch_dir):
     root = os.path.join(scratch_dir, "whole")
     whole = feed_streams.stream_hourly_segment_counts(spark, folder, root)
     expected = [tuple(r) for r in whole.collect()]
+    assert spark.read.parquet(os.path.join(root, "final")).groupBy("hour_start").count().filter("count > 1").isEmpty()
     assert_same_rows([tuple(r) for r in pieces.collect()], expected, "hours")
     again = feed_streams.stream_hourly_segment_counts(spark, folder, root)
     assert_same_rows([tuple(r) for r in again.collect()], expected, "hours after a restart")
@@ -136,7 +137,13 @@ def test_stopped_swap_is_finished_by_the_next_run(spark, scratch_dir):
     # The stop comes after the old partition went and before the new one is in place.
     lost = next(os.path.join(d, f) for d, _, files in os.walk(f"{root}/trips") for f in files if f.endswith(".parquet"))
     os.truncate(lost, 0)
-    assert_same_rows([tuple(r) for r in FleetStore(spark, root, buckets=2).current_trips().collect()], want)
+    files = sorted((d, f) for d, _, names in os.walk(root) for f in names)
+    again = FleetStore(spark, root, buckets=2)
+    again.current_daily().collect()
+    # Whoever only reads changes nothing; the next batch mends the table first.
+    assert sorted((d, f) for d, _, names in os.walk(root) for f in names) == files
+    again.apply(outer)
+    assert_same_rows([tuple(r) for r in again.current_trips().collect()], want)
 
 
 def test_stored_trips_below_hidden_folders_are_read(spark, scratch_dir):
