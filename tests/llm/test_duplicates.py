@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from cabtrail.llm.components import connected_components, deal_families
 from cabtrail.llm.fingerprints import K_GRAM, WINDOW, fingerprint_documents, likeness, winnow
 from cabtrail.llm import line_dedup
-from cabtrail.llm.line_dedup import HashedLines, allowed_edits, deduplicate_lines, first_near_lines, near_pairs, segment_keys, within_edits
+from cabtrail.llm.line_dedup import (
+    HashedLines,
+    _meetings,
+    allowed_edits,
+    deduplicate_lines,
+    first_near_lines,
+    may_be_near,
+    near_pairs,
+    segment_keys,
+    within_edits,
+)
 from cabtrail.llm.near_duplicates import near_duplicate_components
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -130,6 +142,34 @@ def test_most_lines_at_the_very_limit_are_found():
         assert (leader == np.arange(200))[near].mean() >= 0.9, size
 
 
+def test_shapes_never_part_near_lines_but_most_others():
+    rng = random.Random(6)
+    lines = [prose(i, 12 + i % 200) for i in range(400)]
+    edited = [_with_edits(line, rng, rng.randint(0, allowed_edits(len(line)))) for line in lines]
+    shapes = HashedLines(["\n".join(lines + edited)]).shapes
+    near = [within_edits(a, b, allowed_edits(max(len(a), len(b)))) for a, b in zip(lines, edited, strict=True)]
+    a, b = np.minimum(shapes[:400], shapes[400:]), np.maximum(shapes[:400], shapes[400:])
+    assert sum(near) > 300 and may_be_near(a, b)[1][near].all()
+    # Lines of as many words; the longest ones go by length alone.
+    told = np.array([len(line) < 900 for line in lines])
+    others = np.roll(shapes[:400], 200)
+    assert may_be_near(np.minimum(shapes[:400], others), np.maximum(shapes[:400], others))[1][told].mean() < 0.1
+
+
+def test_lines_that_share_a_key_by_chance_are_not_linked():
+    lines = [prose(i, 20 + 2 * i) for i in range(60)]
+    crowd = [prose(99, 60) + "".join(tail) for tail in itertools.product("ab", repeat=5)]
+    hashed = HashedLines(["\n".join(lines + crowd)])
+    rows = sorted(zip([1] * len(hashed.flat), hashed.shapes.tolist(), range(len(hashed.flat)), strict=True))
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + 7], strict=True)], names=["key", "shape", "line"]) for i in range(0, len(rows), 7)]
+    links = {(a, b) for batch in _meetings(batches) for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True)}
+    assert sum(min(link) < 60 for link in links) < 20
+    reached = {60}
+    for _ in crowd:
+        reached |= {x for link in links if reached & set(link) for x in link}
+    assert reached >= set(range(60, 92))
+
+
 def test_lines_that_go_have_a_near_one_that_stays(spark):
     # Every line is two edits away from the one before.
     line = prose(7, 20)[:48]
