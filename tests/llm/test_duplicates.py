@@ -20,6 +20,7 @@ from cabtrail.llm.line_dedup import (
     deduplicate_lines,
     first_near_lines,
     may_be_near,
+    meeting_keys,
     near_pairs,
     segment_keys,
     within_edits,
@@ -142,6 +143,17 @@ def test_most_lines_at_the_very_limit_are_found():
         assert (leader == np.arange(200))[near].mean() >= 0.9, size
 
 
+def test_lines_with_evenly_spread_edits_share_a_key():
+    for size in (100, 250, 500, 1000):
+        lines = [prose(1000 * size + i, size // 4)[: size - 1] + "." for i in range(300)]
+        edits = allowed_edits(size)
+        places = {int((k + 0.5) * size / edits) for k in range(edits)}
+        edited = ["".join("#" if k in places else c for k, c in enumerate(line)) for line in lines]
+        keys, owner = meeting_keys(HashedLines(lines + edited), np.arange(600))
+        own = [set(keys[owner == i].tolist()) for i in range(600)]
+        assert np.mean([bool(own[i] & own[i + 300]) for i in range(300)]) >= 0.93, size
+
+
 def test_shapes_never_part_near_lines_but_most_others():
     rng = random.Random(6)
     lines = [prose(i, 12 + i % 200) for i in range(400)]
