@@ -66,7 +66,7 @@ def test_regression_recovers_a_line(spark):
     assert flat["slope"] is None and flat["intercept"] is None and flat["n"] == 2
 
 
-def test_disagreement_reads_kept_rows_instead_of_the_feed(spark, scratch_dir):
+def test_hotspots_and_disagreement_read_kept_rows_instead_of_the_feed(spark, scratch_dir):
     # Cabs made up for this test; each drives twelve rides from place to place.
     start = dt.datetime(2010, 1, 4, 8)
     rows = []
@@ -75,9 +75,9 @@ def test_disagreement_reads_kept_rows_instead_of_the_feed(spark, scratch_dir):
         begin, end = start + dt.timedelta(minutes=10 * step), start + dt.timedelta(minutes=10 * step + 9)
         rows.append((k, cab, begin, 37.7 + k / 500, -122.4, "M", end, 37.7 + (k + 1) / 500, -122.4, "M" if k % 3 else "E", end))
     spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{scratch_dir}/gps_segments.parquet")
-    cabs = reports.stitcher_disagreement(spark, scratch_dir)
-    assert cabs.count() == 4
-    assert not cabs.inputFiles()
+    clusters, cabs = reports.pickup_hotspot_clusters(spark, scratch_dir), reports.stitcher_disagreement(spark, scratch_dir)
+    assert clusters.count() == 8 and cabs.count() == 4
+    assert not clusters.inputFiles() and not cabs.inputFiles()
 
 
 def test_hotspots_cover_all_pickups(spark):
