@@ -87,3 +87,15 @@ def test_slices_hold_about_rows_per_chunk(spark, feed, small_slices):
     assert sizes.agg(F.max("count")).first()[0] <= 150 + per_minute
     hot = sizes.filter(F.col("chunk") > 0).select("taxi_id").distinct().count()
     assert hot == small_slices.hot_keys
+
+
+def test_a_busy_cab_is_sliced_without_being_asked(spark):
+    from pyspark.sql import functions as F
+
+    from cabtrail.operators.chunking import with_chunk
+
+    # Six segments a second: more than one task should hold of a single cab.
+    start = F.timestamp_seconds(F.lit(1_267_400_000) + F.floor(F.col("id") / 6)).cast("timestamp_ntz")
+    busy = spark.range(600_000).select(F.lit(0).alias("taxi_id"), start.alias("start_ts"))
+    sizes = with_chunk(busy, plan_slices(busy)).groupBy("taxi_id", "chunk").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 250_000
