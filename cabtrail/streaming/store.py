@@ -1,43 +1,45 @@
 """Incrementally maintained segment and trip tables on plain Parquet.
 
 The clean segment table is partitioned by ``(bucket, service_date)`` (a hash
-bucket of the cab id and the start date) and keeps each segment's trip number
-from its last stitch; the trip table is partitioned by ``(bucket,
-start_date)``.  A batch of deliveries is applied in two steps:
-
-1. **Merge.**  Only the ``(bucket, date)`` partitions the batch lands in are
-   read; each segment id keeps its earliest delivery, and segments new to the
-   table have no trip number yet.
-2. **Restitch the tail.**  For every cab with new segments, trips that started
-   before its earliest new segment cannot change, except the last of them,
-   which a new segment may extend.  So the cab is restitched from that trip
-   on, with trip numbers offset to follow the unchanged ones, and only the
-   date partitions from that trip's start onward are rewritten.  Live data
-   arrives in time order, so the tail is short; a late segment restitches
-   the cab from the point it lands.
+bucket of the cab id and the start date); the trip table is partitioned by
+``(bucket, start_date)`` and knows the first segment of each trip.  A batch of
+deliveries is applied in two steps:
+
+1. **Merge.**  Segments new to the table are added to it; those it has are left
+   alone.  Each segment id keeps its earliest delivery: only where a batch
+   brings an earlier one than the stored, that partition is written anew.
+   Before that, a small table notes the cabs that get other segments, and since
+   when.
+2. **Restitch the tail.**  For every cab so noted, trips that started before its
+   earliest new segment cannot change, except the last of them, which a new
+   segment may extend.  So the cab is restitched from that trip on, with trip
+   numbers offset to follow the unchanged ones, and only the date partitions
+   from that trip's start onward are rewritten.  Live data arrives in time
+   order, so the tail is short; a late segment restitches the cab from the
+   point it lands.
 
 Rewrites are staged under the table's own folder and swapped in with a
 dynamic partition overwrite.  Each step is a function of the stored tables
-and the batch that tolerates the batch being applied already, and the trip
-table is swapped before the segment labels, so repeating a batch, or rerunning
-one stopped midway, leaves the tables as if it ran once.
+and the batch that tolerates the batch being applied already, and the notes
+are cleared last, so repeating a batch, or rerunning one stopped midway, leaves
+the tables as if it ran once.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabtrail.functions.times import service_date
 from cabtrail.operators.chunking import DEFAULT_BROADCAST_ROWS, plan_slices
-from cabtrail.operators.metrics import with_segment_metrics
+from cabtrail.operators.metrics import with_occupancy, with_segment_metrics
 from cabtrail.operators.revenue import daily_revenue, moving_airport_trips
-from cabtrail.operators.stitch import label_trips
+from cabtrail.operators.stitch import TIME_ORDER, label_trips
 from cabtrail.operators.summarize import TRIP_COLUMNS, summarize_trips
-from cabtrail.sources.feed import FEED_COLUMNS, good_delivery
+from cabtrail.sources.feed import COORDINATES, FEED_COLUMNS, earliest_delivery, good_delivery
 from cabtrail.sources.writers import gathered
 
 DEFAULT_BUCKETS = 64
@@ -126,6 +128,15 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         self.swap(self.stage(rows))
 
+    def append(self, rows: DataFrame) -> None:
+        """Adds rows and leaves what is stored alone."""
+        gathered(rows.select(*self.schema.names), self.partition_cols).write.mode("append").partitionBy(*self.partition_cols).parquet(self.path)
+
+    def marks(self, parts: list[tuple]) -> DataFrame:
+        """One empty row per partition, so that those left without rows are replaced too."""
+        empty = (None,) * (len(self.schema) - len(self.partition_cols))
+        return self.spark.createDataFrame([(*empty, *part) for part in parts], self.schema)
+
 
 FEED_SCHEMA = T.StructType(
     [
@@ -180,10 +191,23 @@ class FleetStore:
         self.segments = PartitionedTable(
             spark,
             f"{self.root}/segments",
-            T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("trip_no", T.LongType())]),
+            FEED_SCHEMA,
             [_BUCKET, T.StructField("service_date", T.DateType())],
+            "start_ts",
+        )
+        # The first segment's place in time order tells where a trip begins among segments that start together.
+        first = [T.StructField("first_end_ts", T.TimestampNTZType()), T.StructField("first_segment_id", T.LongType())]
+        self.trips = PartitionedTable(
+            spark, f"{self.root}/trips", T.StructType(TRIP_SCHEMA.fields + first), [_BUCKET, T.StructField("start_date", T.DateType())], "trip_no"
+        )
+        # Cabs whose trips lag behind their segments, and since when.
+        self.pending = PartitionedTable(
+            spark,
+            f"{self.root}/pending",
+            T.StructType([T.StructField("taxi_id", T.IntegerType()), T.StructField("since", T.TimestampNTZType())]),
+            [_BUCKET],
+            "taxi_id",
         )
-        self.trips = PartitionedTable(spark, f"{self.root}/trips", TRIP_SCHEMA, [_BUCKET, T.StructField("start_date", T.DateType())], "trip_no")
         self.daily = PartitionedTable(
             spark,
             f"{self.root}/daily",
@@ -195,104 +219,111 @@ class FleetStore:
     def _finish_stopped_swaps(self) -> None:
         """Before the first change only, so that a reader may open the store while another run writes it."""
         if not self._swaps_finished:
-            for stored in (self.segments, self.trips, self.daily):
+            for stored in (self.segments, self.trips, self.daily, self.pending):
                 stored.finish_stopped_swaps()
             self._swaps_finished = True
 
     # -- merge ---------------------------------------------------------------
 
     def _good(self, batch: DataFrame) -> DataFrame:
-        return (
+        good = (
             batch.filter(good_delivery())
             .select(*FEED_COLUMNS)
-            .withColumn("trip_no", F.lit(None).cast("bigint"))
             .withColumn("bucket", bucket_of(buckets=self.n_buckets))
             .withColumn("service_date", service_date("start_ts"))
         )
+        # A stream's batch comes with settings of its own; a plan that begins here has the store's.
+        return self.spark.createDataFrame([], self.segments.schema).limit(0).unionByName(good)
 
     @staticmethod
-    def _in_partitions(parts: list[tuple]) -> F.Column:
+    def _in_partitions(parts: list[tuple], day: str = "service_date") -> F.Column:
         """A literal predicate on the partition columns, which Parquet partition pruning uses."""
         by_bucket: dict = {}
-        for bucket, day in parts:
-            by_bucket.setdefault(bucket, []).append(day)
+        for bucket, date in parts:
+            by_bucket.setdefault(bucket, []).append(date)
         keep = F.lit(False)
-        for bucket, days in by_bucket.items():
-            keep = keep | ((F.col("bucket") == F.lit(bucket)) & F.col("service_date").isin(days))
+        for bucket, dates in by_bucket.items():
+            keep = keep | ((F.col("bucket") == F.lit(bucket)) & F.col(day).isin(dates))
         return keep
 
-    def merge_segments(self, batch: DataFrame) -> list[tuple]:
-        """Upserts a batch's good deliveries by segment id, keeping each id's earliest delivery.
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """A small table for several uses."""
+        return rows.checkpoint() if self.spark.sparkContext.getCheckpointDir() else rows.cache()
 
-        Reads and rewrites only the ``(bucket, service_date)`` partitions the
-        batch lands in (a list bounded by buckets times days, returned).  A
-        stored segment keeps its trip number; a segment new to the table has
-        none until :meth:`restitch`.
+    def merge_segments(self, batch: DataFrame) -> None:
+        """Adds a batch's good deliveries to the segments, keeping each id's earliest delivery.
+
+        Reads only the ``(bucket, service_date)`` partitions the batch lands in
+        (a list bounded by buckets times days).  Cabs that get other segments
+        are noted for :meth:`restitch`.
         """
         self._finish_stopped_swaps()
         good = self._good(batch)
-        parts = [(r["bucket"], r["service_date"]) for r in good.select("bucket", "service_date").distinct().collect()]
+        parts = [tuple(r) for r in good.select("bucket", "service_date").distinct().collect()]
         if not parts:
-            return []
-        old = self.segments.read().filter(self._in_partitions(parts))
-        # Earliest delivery wins; on a tie a stored (labelled) copy wins, so a
-        # repeated batch leaves nothing to restitch.
-        w = Window.partitionBy("segment_id").orderBy(
-            F.col("received_at").asc_nulls_last(), F.col("trip_no").asc_nulls_last()
-        )
-        merged = (
-            old.unionByName(good)
-            .withColumn("_copy", F.row_number().over(w))
-            .filter(F.col("_copy") == 1)
-            .drop("_copy")
+            return
+        place = F.struct("taxi_id", "bucket", "start_ts")
+        first = earliest_delivery(good.select("segment_id", "received_at", "taxi_id", "bucket", "start_ts"))
+        known = self.segments.read().filter(self._in_partitions(parts))
+        known = known.select(F.col("segment_id").alias("_id"), F.col("received_at").alias("_at"), place.alias("_old"), F.col("service_date").alias("_day"))
+        same_id = F.col("segment_id").eqNullSafe(F.col("_id"))
+        # On a tie the stored delivery stays, so a repeated batch changes nothing.
+        earlier = F.coalesce(F.col("received_at") < F.col("_at"), F.col("received_at").isNotNull())
+        changed = (
+            first.join(known, same_id, "left")
+            .filter(F.col("_old").isNull() | earlier)
+            .select(F.explode(F.array(place, "_old")).alias("_p"), F.col("_old.bucket").alias("_lost"), "_day")
+            .filter(F.col("_p").isNotNull())
+            .groupBy(F.col("_p.taxi_id").alias("taxi_id"), F.col("_p.bucket").alias("bucket"), "_lost", "_day")
+            .agg(F.min("_p.start_ts").alias("since"))
         )
-        self.segments.replace(merged)
-        return parts
+        changed = self._kept(changed)
+        if changed.isEmpty():
+            return
+        waiting = self.pending.read().unionByName(changed.select("taxi_id", "since", "bucket"))
+        self.pending.replace(waiting.groupBy("taxi_id", "bucket").agg(F.min("since").alias("since")))
+
+        lost = [tuple(r) for r in changed.filter(F.col("_lost").isNotNull()).select("_lost", "_day").distinct().collect()]
+        if lost:
+            new = first.select(F.col("segment_id").alias("_id"), F.col("received_at").alias("_new_at"))
+            stays = ~F.coalesce(F.col("_new_at") < F.col("received_at"), F.col("_new_at").isNotNull())
+            rest = self.segments.read().filter(self._in_partitions(lost)).join(new, same_id, "left").filter(stays)
+            self.segments.replace(rest.select(*self.segments.schema.names).unionByName(self.segments.marks(lost)))
+        known = self.segments.read().filter(self._in_partitions(parts)).select(F.col("segment_id").alias("_id"))
+        self.segments.append(earliest_delivery(good).join(known, same_id, "left_anti"))
 
     # -- restitch ------------------------------------------------------------
 
-    def restitch(self, parts: list[tuple]) -> None:
-        """Restitches every cab with unlabelled segments in ``parts`` from its last trip before them.
-
-        ``parts`` are the partitions a merge touched; a rerun of the same batch
-        touches the same ones, so segments left unlabelled by a stopped run
-        are found again.
-        """
-        if not parts:
-            return
-        segs = self.segments.read()
-        fresh = segs.filter(self._in_partitions(parts)).filter(F.col("trip_no").isNull())
-        first_new = fresh.groupBy("taxi_id", "bucket").agg(F.min("start_ts").alias("_t_new"))
-        n_cabs = first_new.count()
+    def restitch(self) -> None:
+        """Restitches every cab with changed segments from its last trip before them."""
+        changed = self.pending.read()
+        n_cabs = changed.count()
         if n_cabs == 0:
             return
-        cabs = _side(first_new, n_cabs)
-        buckets = [r["bucket"] for r in first_new.select("bucket").distinct().collect()]
-        trips_in_buckets = self.trips.read().filter(F.col("bucket").isin(buckets))
-        # The last stored trip starting before a cab's first new segment is the
+        buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        stored_trips = self.trips.read().filter(F.col("bucket").isin(buckets))
+        # The last stored trip starting before a cab's first changed segment is the
         # first one that can change; earlier trips keep their rows and numbers.
+        begin = F.struct("start_ts", F.col("first_end_ts").alias("end_ts"), F.col("first_segment_id").alias("segment_id"))
         prior = (
-            trips_in_buckets.select("taxi_id", "trip_no", "start_ts")
-            .join(cabs, on="taxi_id")
-            .filter(F.col("start_ts") < F.col("_t_new"))
+            stored_trips.select("taxi_id", "trip_no", "start_ts", begin.alias("_from"))
+            .join(_side(changed.drop("bucket"), n_cabs), on="taxi_id")
+            .filter(F.col("start_ts") < F.col("since"))
             .groupBy("taxi_id")
-            .agg(F.max("trip_no").alias("_k"), F.max_by("start_ts", "trip_no").alias("_from"))
+            .agg(F.max("trip_no").alias("_k"), F.max_by("_from", "trip_no").alias("_from"))
         )
-        cuts = first_new.join(prior, on="taxi_id", how="left").select(
-            "taxi_id",
-            "bucket",
-            F.coalesce(F.col("_k"), F.lit(1)).cast("bigint").alias("_k"),
-            F.col("_from").cast("date").alias("_from_date"),
+        cuts = changed.join(prior, on="taxi_id", how="left").select(
+            "taxi_id", "bucket", F.coalesce(F.col("_k"), F.lit(1)).cast("bigint").alias("_k"), "_from"
         )
-        cuts = cuts.checkpoint() if self.spark.sparkContext.getCheckpointDir() else cuts.cache()
-        cut_side = _side(cuts, n_cabs)
+        cuts = self._kept(cuts)
+        cut_side = _side(cuts.drop("bucket"), n_cabs)
 
         # Segments to restitch: the tail of each touched cab.  A literal
         # predicate per touched bucket (at most the bucket count) lets Parquet
         # partition pruning keep the scan to those buckets and, per bucket, to
         # the dates from its earliest restitch point on.
         since = cuts.groupBy("bucket").agg(
-            F.when(F.count("*") == F.count("_from_date"), F.min("_from_date")).alias("_since")
+            F.when(F.count("*") == F.count("_from"), F.min("_from.start_ts").cast("date")).alias("_since")
         )
         keep = F.lit(False)
         for r in since.collect():
@@ -300,55 +331,40 @@ class FleetStore:
             if r["_since"] is not None:
                 in_bucket = in_bucket & (F.col("service_date") >= F.lit(r["_since"]))
             keep = keep | in_bucket
-        candidates = segs.filter(keep)
-        tail = candidates.join(cut_side.drop("bucket"), on="taxi_id").filter(
-            F.col("trip_no").isNull() | (F.col("trip_no") >= F.col("_k"))
+        tail = (
+            self.segments.read()
+            .filter(keep)
+            .select("taxi_id", *TIME_ORDER, *COORDINATES, "end_status")
+            .join(cut_side, on="taxi_id")
+            .filter(F.col("_from").isNull() | (F.struct(*TIME_ORDER) >= F.col("_from")))
+            .drop("_from")
         )
-        measured = with_segment_metrics(tail.drop("trip_no"))
-        labelled = label_trips(measured, plan_slices(measured)).withColumn(
+        # Measures are added after the stitching, which need not move them.
+        labelled = with_segment_metrics(label_trips(with_occupancy(tail), plan_slices(tail))).withColumn(
             "trip_no", F.col("trip_no") + F.col("_k") - F.lit(1)
         )
-
-        # New trips replace the cab's trips from the restitch point on.
-        new_trips = (
-            summarize_trips(labelled)
+        first = {"first_end_ts": F.min_by("end_ts", "seq"), "first_segment_id": F.min_by("segment_id", "seq")}
+        stitched = f"{self.root}/stitched/{uuid.uuid4().hex}"
+        (
+            summarize_trips(labelled, more=first)
             .withColumn("bucket", bucket_of(buckets=self.n_buckets))
             .withColumn("start_date", F.col("start_ts").cast("date"))
+            .select(*self.trips.schema.names)
+            .write.parquet(stitched)
         )
-        stale = trips_in_buckets.join(cut_side.drop("bucket"), on="taxi_id").filter(F.col("trip_no") >= F.col("_k"))
-        trip_parts = (
-            stale.select("bucket", "start_date").unionByName(new_trips.select("bucket", "start_date")).distinct()
-        )
-        kept = trips_in_buckets.join(trip_parts, on=["bucket", "start_date"], how="left_semi").join(
-            stale.select("taxi_id", "trip_no"), on=["taxi_id", "trip_no"], how="left_anti"
-        )
-        # One empty row per touched partition, so that those left without trips are replaced too.
-        marks = trip_parts.select(
-            *[
-                F.col(f.name) if f.name in self.trips.partition_cols else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in self.trips.schema.fields
-            ]
-        )
-        trips_staged = self.trips.stage(kept.unionByName(new_trips.select(*self.trips.schema.names)).unionByName(marks))
-
-        # Segment labels of the restitched tails.
-        labels = labelled.select("segment_id", F.col("trip_no").alias("_new"))
-        seg_parts = tail.select("bucket", "service_date").distinct()
-        relabelled = (
-            candidates.join(seg_parts, on=["bucket", "service_date"], how="left_semi")
-            .join(labels, on="segment_id", how="left")
-            .withColumn("trip_no", F.coalesce(F.col("_new"), F.col("trip_no")))
-            .drop("_new")
-        )
-        segments_staged = self.segments.stage(relabelled)
-        days = [r["start_date"] for r in trip_parts.select("start_date").distinct().collect()]
-        # Segment labels last: if a stop comes before them, the segments still
-        # lack labels, and the rerun restitches the same tails and their days.
-        self.trips.swap(trips_staged)
-        self._upsert_daily(days)
-        self.segments.swap(segments_staged)
-        if not self.spark.sparkContext.getCheckpointDir():
-            cuts.unpersist()
+        new_trips = self.spark.read.schema(self.trips.schema).parquet(stitched)
+
+        # New trips replace the cab's trips from the restitch point on.
+        cut = stored_trips.join(cut_side.drop("_from"), on="taxi_id", how="left")
+        stale = F.coalesce(F.col("trip_no") >= F.col("_k"), F.lit(False))
+        parts = cut.filter(stale).select("bucket", "start_date").unionByName(new_trips.select("bucket", "start_date"))
+        parts = [tuple(r) for r in parts.distinct().collect()]
+        kept = cut.filter(self._in_partitions(parts, "start_date") & ~stale).select(*self.trips.schema.names)
+        self.trips.replace(kept.unionByName(new_trips).unionByName(self.trips.marks(parts)))
+        _remove_own(self.spark, stitched)
+        self._upsert_daily(sorted({day for _, day in parts}))
+        # Last: after a stop before this, the next run restitches the same tails and their days.
+        self.pending.replace(self.pending.marks([(bucket,) for bucket in buckets]))
 
     def _upsert_daily(self, days: list) -> None:
         """Recomputes daily airport revenue for the start dates whose trips changed.
@@ -370,7 +386,8 @@ class FleetStore:
 
     def apply(self, batch: DataFrame) -> None:
         """Merges a batch and restitches the cabs it delivered new segments for."""
-        self.restitch(self.merge_segments(batch))
+        self.merge_segments(batch)
+        self.restitch()
 
     # -- views ---------------------------------------------------------------
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabtrail.plans import reports
@@ -126,6 +127,49 @@ def test_late_segment_that_joins_two_trips_leaves_one(spark, scratch_dir):
     assert_same_rows([tuple(r) for r in store.current_daily().collect()], [tuple(r) for r in whole.current_daily().collect()])
 
 
+@pytest.mark.parametrize("table_name, step", [("segments", "append"), ("trips", "swap"), ("daily", "replace"), ("pending", "marks")])
+def test_rerun_after_a_stop_at_any_table(spark, scratch_dir, monkeypatch, table_name, step):
+    outer, middle = _ride_over_midnight(spark)
+    store = FleetStore(spark, os.path.join(scratch_dir, "store"), buckets=2)
+    store.apply(outer)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(getattr(store, table_name), step, stop)
+        store.apply(middle)
+    store.apply(middle)
+    whole = FleetStore(spark, os.path.join(scratch_dir, "whole"), buckets=2)
+    whole.apply(outer.unionByName(middle))
+    for view in ("current_segments", "current_trips", "current_daily"):
+        assert_same_rows([tuple(r) for r in getattr(store, view)().collect()], [tuple(r) for r in getattr(whole, view)().collect()], view)
+
+
+def test_earlier_delivery_replaces_the_stored_one(spark, scratch_dir):
+    outer, middle = _ride_over_midnight(spark)
+    ride = outer.unionByName(middle)
+    # The batch that comes first has the later delivery, made up for the test with another place.
+    later = ride.withColumns({"received_at": F.col("received_at") + F.expr("INTERVAL 1 DAY"), "end_lat": F.col("end_lat") + 1})
+    store = FleetStore(spark, os.path.join(scratch_dir, "store"), buckets=2)
+    store.apply(later)
+    store.apply(ride)
+    store.apply(later)
+    assert_same_rows([tuple(r) for r in store.current_segments().collect()], [tuple(r) for r in ride.select(*FEED_COLUMNS).collect()])
+    assert store.current_trips().count() == 1
+
+
+def test_batches_leave_stored_segments_alone(spark, scratch_dir):
+    outer, middle = _ride_over_midnight(spark)
+    root = os.path.join(scratch_dir, "store")
+    store = FleetStore(spark, root, buckets=2)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{root}/segments") for f in names if f.endswith(".parquet")}
+    store.apply(outer)
+    before = files()
+    store.apply(middle)
+    assert before < files()
+
+
 def test_stopped_swap_is_finished_by_the_next_run(spark, scratch_dir):
     root = os.path.join(scratch_dir, "store")
     outer, middle = _ride_over_midnight(spark)
