@@ -174,7 +174,9 @@ def endpoint_components(
     if slices.empty:
         # Every cab is a single slice, so the local components are final.
         return segments.join(runs.withColumnRenamed("_run", "component_id"), on=key, how="left")
-    pairs = _incidence(base, key).join(runs, on=key).select(*POINT, "_run").distinct()
+    # Only cabs cut into slices have components left to join.
+    cut = base.join(slices.table.select("taxi_id").distinct(), on="taxi_id", how="left_semi")
+    pairs = _incidence(cut, key).join(runs, on=key).select(*POINT, "_run").distinct()
     bridges = pairs.groupBy(*POINT).agg(F.count("*").alias("_runs")).filter(F.col("_runs") > 1)
     edges = pairs.join(bridges.select(*POINT), on=POINT, how="left_semi").checkpoint()
     labels = edges.select("_run").distinct().withColumn("label", F.col("_run")).checkpoint()
