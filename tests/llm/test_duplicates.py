@@ -182,6 +182,14 @@ def test_lines_that_share_a_key_by_chance_are_not_linked():
     assert reached >= set(range(60, 92))
 
 
+def test_many_lines_under_one_key_are_told_apart():
+    lines = [prose(i, 60)[:90] for i in range(100)]
+    hashed = HashedLines(["\n".join(lines)])
+    rows = sorted(zip([1] * len(lines), hashed.shapes.tolist(), range(len(lines)), strict=True))
+    links = list(_meetings([pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["key", "shape", "line"])]))
+    assert sum(batch.num_rows for batch in links) < 40
+
+
 def test_lines_that_go_have_a_near_one_that_stays(spark):
     # Every line is two edits away from the one before.
     line = prose(7, 20)[:48]
