@@ -3,11 +3,15 @@
 Segments are dealt to time slots and to the cells of a grid whose sides are at
 least as long as the search radius.  A pick-up looks into its own slot and its
 own and the neighbouring cells, and the exact tests run on what it meets there.
+
+The cabs that pick-ups meet grow with the square of the fleet, so they are
+counted as they are met.  Only cabs vacant in several places at once, such as
+an id that several cars share, are told apart by their ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.constants import DEG_TO_RAD, EARTH_RADIUS_KM, EMPTY_STATUS
@@ -32,13 +36,21 @@ def _lon_cell(lon: Column, band: Column, side: float) -> Column:
     return F.when(furthest < _POLE, F.floor(lon * F.cos(furthest * F.lit(DEG_TO_RAD)) / F.lit(side))).otherwise(0).cast("bigint")
 
 
+def _with_crossed(vacant: DataFrame) -> DataFrame:
+    """Adds ``crossed``: the cab has another vacant segment in the slot that shares some time with this one."""
+    w = Window.partitionBy("other", "slot").orderBy("from_ts", "to_ts", "segment_id")
+    earlier = F.max("to_ts").over(w.rowsBetween(Window.unboundedPreceding, -1)) > F.col("from_ts")
+    later = F.lead("from_ts").over(w) < F.col("to_ts")
+    return vacant.withColumn("crossed", F.coalesce(earlier, F.lit(False)) | F.coalesce(later, F.lit(False)))
+
+
 def vacant_cabs_near_pickups(
     pickups: DataFrame, segments: DataFrame, radius_km: float = 2.0, max_seconds: int = 3600, rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
     """Per pick-up, the number of other cabs standing or driving empty within the radius, and the nearest one's distance.
 
     ``pickups`` has ``taxi_id``, ``trip_no``, ``start_ts``, ``start_lat`` and
-    ``start_lon``.  A cab is vacant from the start to the end of an empty
+    ``start_lon``, and one row per cab and trip number.  A cab is vacant from the start to the end of an empty
     segment of at most ``max_seconds``, and stands at the segment's start
     point.  Pick-ups without such a cab stay, with 0 and NULL.
     """
@@ -58,6 +70,7 @@ def vacant_cabs_near_pickups(
             F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"),
         )
     )
+    vacant = _with_crossed(vacant)
     asked = (
         pickups.select("taxi_id", "trip_no", "start_ts", "start_lat", "start_lon", _slot(epoch_seconds("start_ts")).alias("slot"), band.alias("_band"))
         .withColumn("band", F.explode(F.sequence(F.col("_band") - 1, F.col("_band") + 1)))
@@ -80,10 +93,11 @@ def vacant_cabs_near_pickups(
         .filter((F.col("other") != F.col("taxi_id")) & (F.col("from_ts") <= F.col("start_ts")) & (F.col("start_ts") < F.col("to_ts")))
         .withColumn("km", km)
         .filter(F.col("km") <= radius_km)
-        .groupBy("taxi_id", "trip_no", "other")
-        .agg(F.min("km").alias("km"))
+        # All cabs that are met once share one group.
+        .groupBy("taxi_id", "trip_no", F.when(F.col("crossed"), F.col("other")).alias("other"))
+        .agg(F.count("*").alias("met"), F.min("km").alias("km"))
         .groupBy("taxi_id", "trip_no")
-        .agg(F.count("*").alias("vacant_cabs"), F.min("km").alias("nearest_km"))
+        .agg(F.sum(F.when(F.col("other").isNull(), F.col("met")).otherwise(1)).alias("vacant_cabs"), F.min("km").alias("nearest_km"))
     )
     return pickups.join(met, ["taxi_id", "trip_no"], "left").select(
         "taxi_id", "trip_no", "start_ts", F.coalesce("vacant_cabs", F.lit(0).cast("bigint")).alias("vacant_cabs"), "nearest_km"

@@ -11,7 +11,7 @@ import pytest
 from cabtrail.operators.chunking import plan_slices
 from cabtrail.operators.history import merged_history
 from cabtrail.operators.metrics import with_segment_metrics
-from cabtrail.operators.nearby import vacant_cabs_near_pickups
+from cabtrail.operators.nearby import _with_crossed, vacant_cabs_near_pickups
 from cabtrail.operators.repair import repair_gps_jumps
 from cabtrail.operators.restatement import revenue_restatement
 from cabtrail.operators.revenue import daily_revenue, moving_airport_trips, occupied_trips
@@ -86,6 +86,14 @@ def test_vacant_cabs_match_all_pairs(spark, seed, rows_per_cell):
     assert sum(r.vacant_cabs > 1 for r in found) > 3 and any(r.nearest_km is None for r in found)
 
 
+def test_only_cabs_in_several_places_at_once_are_told_apart_by_id(spark):
+    # Cab 1 has a long segment around others, cab 2 segments that follow each other.
+    spans = [(1, 0, 4), (1, 1, 2), (1, 3, 4), (1, 4, 5), (2, 0, 2), (2, 2, 3), (3, 0, 4)]
+    rows = [(i, cab, 7, DAY + dt.timedelta(minutes=a), DAY + dt.timedelta(minutes=b)) for i, (cab, a, b) in enumerate(spans)]
+    vacant = spark.createDataFrame(rows, "segment_id long, other int, slot long, from_ts timestamp_ntz, to_ts timestamp_ntz")
+    assert {r.segment_id for r in _with_crossed(vacant).collect() if r.crossed} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("seed, rows_per_chunk", [(3, 2_000_000), (4, 2_000_000), (5, 6)])
 def test_first_figures_match_a_run_at_every_midnight(spark, seed, rows_per_chunk):
     rows = made_up_feed(seed, steps=50)
